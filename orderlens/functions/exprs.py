@@ -110,6 +110,10 @@ def ratio(num: str | Column, den: str | Column, scale: float = 1.0) -> Column:
     return F.when(d != 0, F.lit(scale) * _c(num).cast("double") / d)
 
 
+def count_if_sql(cond: str) -> str:
+    return f"CAST(coalesce(sum(CASE WHEN {cond} THEN 1 ELSE 0 END), 0) AS BIGINT)"
+
+
 def count_if(cond: str | Column) -> Column:
     """Rows where ``cond`` holds (0 when none)."""
     if isinstance(cond, str):

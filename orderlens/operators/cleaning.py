@@ -358,6 +358,14 @@ def audit_from_counts(raw: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
+def audit_values(counts: dict) -> tuple[int, ...]:
+    """The audit row from collected :func:`raw_counts` and :func:`tag_counts` values."""
+    c = {k: int(v or 0) for k, v in counts.items() if k in set(AUDIT_COLUMNS) | {"_deduped"}}
+    c["duplicates_removed"] = (c["rows_in"] - c["rows_dropped_unrecoverable"]
+                               - c["rows_dropped_bad_dates"] - c["_deduped"])
+    return tuple(c[k] for k in AUDIT_COLUMNS)
+
+
 @dataclass
 class CleanResult:
     """Lazy outputs of one cleaning run."""

@@ -21,54 +21,73 @@ CHECKS = (
 )
 
 
-def quality_checks(orders: DataFrame, cfg: CleaningConfig | None = None) -> DataFrame:
-    """One row per check: ``check_name``, ``violations``, ``passed``."""
+def quality_counts(orders: DataFrame, cfg: CleaningConfig | None = None) -> DataFrame:
+    """One row: the row count ``n`` and the raw count of every check."""
     cfg = cfg or CleaningConfig()
     returned_is_bool = isinstance(orders.schema["returned"].dataType, T.BooleanType)
-    price = F.col("unit_price")
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        X.count_if(F.col("order_date").isNull()).alias("null_order_date"),
-        (
-            (F.count("order_id") - F.count_distinct("order_id")).cast("long")
-            if cfg.drop_duplicate_keys else F.lit(0).cast("long")
-        ).alias("duplicate_order_id"),
-        (
-            X.count_if(F.col("quantity") < 0) if cfg.fix_negative_quantities
-            else F.lit(0).cast("long")
-        ).alias("negative_quantity"),
-        X.count_if(price.isNull()).alias("null_unit_price"),
-        X.count_if(price.isNotNull()
-                   & ~price.between(F.lit(cfg.min_valid_price), F.lit(cfg.max_valid_price)))
-        .alias("price_out_of_range"),
-        X.count_if(F.col("customer_region").isNull()).alias("null_customer_region"),
-        X.count_if(F.col("returned").cast("boolean") & F.col("return_reason").isNull())
-        .alias("return_without_reason"),
-    ]
-    one = orders.agg(*aggs).withColumn(
-        "returned_not_boolean", F.lit(0 if returned_is_bool else 1).cast("long")
-    )
-    empty = F.col("n") == 0
-    cols = []
+    lo, hi = repr(float(cfg.min_valid_price)), repr(float(cfg.max_valid_price))
+    dup = ("CAST(count(order_id) - count(DISTINCT order_id) AS BIGINT)"
+           if cfg.drop_duplicate_keys else "CAST(0 AS BIGINT)")
+    neg = (X.count_if_sql("quantity < 0") if cfg.fix_negative_quantities else "CAST(0 AS BIGINT)")
+    return orders.agg(*[F.expr(x) for x in (
+        "count(1) AS n",
+        f"{X.count_if_sql('order_date IS NULL')} AS null_order_date",
+        f"{dup} AS duplicate_order_id",
+        f"{neg} AS negative_quantity",
+        f"{X.count_if_sql('unit_price IS NULL')} AS null_unit_price",
+        f"{X.count_if_sql(f'unit_price IS NOT NULL AND NOT (unit_price BETWEEN {lo} AND {hi})')} "
+        "AS price_out_of_range",
+        f"{X.count_if_sql('customer_region IS NULL')} AS null_customer_region",
+        f"CAST({0 if returned_is_bool else 1} AS BIGINT) AS returned_not_boolean",
+        f"{X.count_if_sql('CAST(returned AS BOOLEAN) AND return_reason IS NULL')} "
+        "AS return_without_reason",
+    )])
+
+
+def check_rows(counts: dict) -> list[tuple[str, int, bool]]:
+    """(check_name, violations, passed) from the values of :func:`quality_counts`."""
+    empty = counts["n"] == 0
+    out = []
+    for name in CHECKS:
+        if name == "no_rows":
+            v = 1 if empty else 0
+        else:
+            v = 0 if empty else int(counts[name] or 0)
+        out.append((name, v, v == 0))
+    return out
+
+
+def quality_checks(orders: DataFrame, cfg: CleaningConfig | None = None) -> DataFrame:
+    """One row per check: ``check_name``, ``violations``, ``passed``."""
+    one = quality_counts(orders, cfg)
+    items = []
     for name in CHECKS:
         if name == "no_rows":
-            v = F.when(empty, F.lit(1)).otherwise(F.lit(0))
+            v = "CASE WHEN n = 0 THEN 1 ELSE 0 END"
         else:
-            v = F.when(empty, F.lit(0)).otherwise(F.coalesce(F.col(name), F.lit(0)))
-        cols.append(F.struct(F.lit(name).alias("check_name"), v.cast("long").alias("violations")))
+            v = f"CASE WHEN n = 0 THEN 0 ELSE coalesce({name}, 0) END"
+        items.append(f"named_struct('check_name', '{name}', 'violations', CAST({v} AS BIGINT))")
     return (
-        one.select(F.explode(F.array(*cols)).alias("c"))
+        one.select(F.expr(f"explode(array({', '.join(items)})) AS c"))
         .select("c.check_name", "c.violations")
-        .withColumn("passed", F.col("violations") == 0)
+        .withColumn("passed", F.expr("violations = 0"))
     )
 
 
+def failures_message(rows: list[tuple[str, int, bool]]) -> str | None:
+    failed = [(name, n) for name, n, ok in rows if not ok]
+    if not failed:
+        return None
+    detail = "; ".join(f"{name}: {n}" for name, n in failed)
+    return f"cleaned orders fail {len(failed)} quality check(s): {detail}"
+
+
 def raise_on_failures(checks: DataFrame) -> None:
     """Raise one :class:`DataQualityError` naming every failed check."""
-    failed = [(r["check_name"], r["violations"]) for r in checks.where(~F.col("passed")).collect()]
-    if failed:
-        detail = "; ".join(f"{name}: {n}" for name, n in failed)
-        raise DataQualityError(f"cleaned orders fail {len(failed)} quality check(s): {detail}")
+    rows = [(r["check_name"], r["violations"], r["passed"]) for r in checks.collect()]
+    message = failures_message(rows)
+    if message:
+        raise DataQualityError(message)
 
 
 def verify_cleaning(orders: DataFrame, cfg: CleaningConfig | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ aggregations for medians, modes, product rates and customer recency):
 3. stage the deduplicated rows once in the shared work folder, so the repairs,
    the audit, the quality gate and the features all read one materialised
    table instead of re-running the deduplication;
-4. run the quality gate and stop on any violation;
+4. count the audit and the quality gate in one job (three one-row
+   aggregations) and stop on any violation;
 5. derive features and segments and write the fact table (canonical columns
    first), then the audit as JSON beside it.
 
@@ -22,10 +23,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.config import CleaningConfig, SegmentConfig
+from orderlens.errors import DataQualityError
 from orderlens.operators import cleaning as C
 from orderlens.operators import features as Fe
 from orderlens.operators import quality as Q
-from orderlens.schema import SOURCE_ORDER
+from orderlens.schema import AUDIT_SCHEMA, SOURCE_ORDER
 from orderlens.session import scratch_path, stage
 from orderlens.sources import facts as io
 from orderlens.sources import raw as R
@@ -53,9 +55,16 @@ def build_fact(spark: SparkSession, raw: DataFrame, out_dir: str,
     deduped = stage(C.dedupe(C.valid_rows(typed), clean_cfg, order_by), f"{stage_dir}/deduped")
     tagged = C.repair_steps(deduped, clean_cfg)
     orders = C.live_orders(tagged)
-    checks = Q.quality_checks(orders, clean_cfg).cache()
-    Q.raise_on_failures(checks)
-    audit = C.audit_from_counts(C.raw_counts(typed), C.tag_counts(tagged))
+    # Gate, audit and read counts in one job: three one-row aggregations whose
+    # shared repair steps run once.
+    counts = (C.raw_counts(typed).crossJoin(C.tag_counts(tagged))
+              .crossJoin(Q.quality_counts(orders, clean_cfg)).collect()[0].asDict())
+    rows = Q.check_rows(counts)
+    checks = spark.createDataFrame(rows, "check_name string, violations bigint, passed boolean")
+    message = Q.failures_message(rows)
+    if message:
+        raise DataQualityError(message)
+    audit = spark.createDataFrame([C.audit_values(counts)], AUDIT_SCHEMA)
     fact = Fe.fact_rows(orders, seg_cfg)
     io.write_fact(fact, io.fact_path(out_dir), partition_by_month=partition_by_month)
     io.write_audit(audit, io.audit_path(out_dir))

@@ -41,9 +41,10 @@ DEFAULT_SLICE = {
     "categories": (),
 }
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _builds: dict[tuple[str, str], FactBuild] = {}
 _deduped: dict[tuple[str, str], DataFrame] = {}
+_raw: dict[tuple[str, str], DataFrame] = {}
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -51,7 +52,13 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.read_order_export(spark, f"{source_dir.rstrip('/')}/order_export.parquet")
+    """The raw export, re-laid out once per session if its scan cannot be split."""
+    key = _key(spark, source_dir)
+    with _lock:
+        if key not in _raw:
+            df = R.read_order_export(spark, f"{source_dir.rstrip('/')}/order_export.parquet")
+            _raw[key] = R.splittable_copy(df, scratch_path(spark, "raw"))
+        return _raw[key]
 
 
 def typed_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,19 +35,27 @@ FINDINGS_SCHEMA = T.StructType([
 ])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer partitions
-    than there are cores (say, one large file with one row group), so parsing
-    and cleaning run in parallel.  A scan of many files is left as it is."""
+def splittable_copy(df: DataFrame, path: str) -> DataFrame:
+    """``df`` itself when its scan already yields at least one partition per core;
+    otherwise a copy written as that many Parquet files at ``path`` and read back.
+
+    A table stored as one file with one row group (as small exports often are)
+    is read by a single task, and Catalyst pushes the parsing filters into that
+    scan; the copy lets parsing and cleaning run on every core.  Scans of many
+    files are left as they are.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hash of every column: deterministic on retry without the sort a
+    # round-robin repartition needs.
+    df.repartition(cores, *[F.col(c) for c in df.columns]).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def read_order_export(spark: SparkSession, path: str) -> DataFrame:
     """The raw export stored as Parquet, as delivered (all business fields text)."""
-    return spread(spark.read.parquet(path))
+    return spark.read.parquet(path)
 
 
 def read_raw_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
