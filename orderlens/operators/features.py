@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderlens.config import SegmentConfig
 from orderlens.functions import exprs as X
 from orderlens.schema import FACT_COLUMNS
+from orderlens.session import bounded_broadcast
 
 
 def money_features(df: DataFrame) -> DataFrame:
@@ -62,13 +63,16 @@ def sku_return_rates(df: DataFrame) -> DataFrame:
     )
 
 
-def with_sku_return_rate(df: DataFrame) -> DataFrame:
+def with_sku_return_rate(df: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
     """Carry each product's return rate on every row of that product.
 
-    The rate table is a partial aggregation (one row per product); the adaptive
-    planner broadcasts it when it is small and shuffles otherwise.
+    The rate table is a partial aggregation (one row per product).  With
+    ``broadcast_limit`` it is broadcast when it has at most that many rows, so
+    the order rows are not shuffled; otherwise the join shuffles both sides.
     """
     rates = sku_return_rates(df).select("product_id", "sku_return_rate")
+    if broadcast_limit:
+        rates = bounded_broadcast(rates, broadcast_limit)
     return df.join(rates, on="product_id", how="left")
 
 
@@ -117,16 +121,25 @@ def segment_customers(rfm: DataFrame, cfg: SegmentConfig | None = None) -> DataF
     )
 
 
-def with_segments(df: DataFrame, cfg: SegmentConfig | None = None) -> DataFrame:
-    """Put each customer's segment on every one of its orders."""
+def with_segments(df: DataFrame, cfg: SegmentConfig | None = None,
+                  broadcast_limit: int | None = None) -> DataFrame:
+    """Put each customer's segment on every one of its orders.
+
+    A shuffle join on customer id meets a customer with a huge share of all
+    orders; adaptive execution splits that skewed partition.  With
+    ``broadcast_limit`` a small enough segment table is broadcast instead.
+    """
     segs = segment_customers(customer_rfm(df), cfg).select("customer_id", "customer_segment")
+    if broadcast_limit:
+        segs = bounded_broadcast(segs, broadcast_limit)
     return df.join(segs, on="customer_id", how="left")
 
 
-def fact_rows(clean: DataFrame, seg_cfg: SegmentConfig | None = None) -> DataFrame:
+def fact_rows(clean: DataFrame, seg_cfg: SegmentConfig | None = None,
+              broadcast_limit: int | None = None) -> DataFrame:
     """Cleaned orders to fact rows: the 27 fact columns, then any extra columns."""
     df = money_features(calendar_features(clean))
-    df = with_sku_return_rate(df)
-    df = with_segments(df, seg_cfg)
+    df = with_sku_return_rate(df, broadcast_limit)
+    df = with_segments(df, seg_cfg, broadcast_limit)
     extra = [c for c in clean.columns if c not in set(FACT_COLUMNS)]
     return df.select(*FACT_COLUMNS, *extra)

@@ -5,9 +5,10 @@ aggregations for medians, modes, product rates and customer recency):
 
 1. validate the raw schema (fail on missing columns or no rows) and type rows;
 2. clean: drop unusable rows, keep the first row per order id, repair;
-3. stage the deduplicated rows once in the shared work folder, so the repairs,
-   the audit, the quality gate and the features all read one materialised
-   table instead of re-running the deduplication;
+3. stage the deduplicated rows, then the repaired rows, in the shared work
+   folder: the repairs read the deduplicated rows several times (medians,
+   modes, fills), and the audit, the quality gate and the features all read
+   the repaired rows, so each is computed once and its lineage is cut;
 4. count the audit and the quality gate in one job (three one-row
    aggregations) and stop on any violation;
 5. derive features and segments and write the fact table (canonical columns
@@ -28,7 +29,7 @@ from orderlens.operators import cleaning as C
 from orderlens.operators import features as Fe
 from orderlens.operators import quality as Q
 from orderlens.schema import AUDIT_SCHEMA, SOURCE_ORDER
-from orderlens.session import scratch_path, stage
+from orderlens.session import DEFAULT_BROADCAST_ROWS, scratch_path, stage
 from orderlens.sources import facts as io
 from orderlens.sources import raw as R
 
@@ -53,7 +54,7 @@ def build_fact(spark: SparkSession, raw: DataFrame, out_dir: str,
     order_by = [c for c in SOURCE_ORDER if c in typed.columns] or ["order_id"]
     stage_dir = stage_dir or scratch_path(spark, "fact-stage")
     deduped = stage(C.dedupe(C.valid_rows(typed), clean_cfg, order_by), f"{stage_dir}/deduped")
-    tagged = C.repair_steps(deduped, clean_cfg)
+    tagged = stage(C.repair_steps(deduped, clean_cfg), f"{stage_dir}/repaired")
     orders = C.live_orders(tagged)
     # Gate, audit and read counts in one job: three one-row aggregations whose
     # shared repair steps run once.
@@ -65,7 +66,7 @@ def build_fact(spark: SparkSession, raw: DataFrame, out_dir: str,
     if message:
         raise DataQualityError(message)
     audit = spark.createDataFrame([C.audit_values(counts)], AUDIT_SCHEMA)
-    fact = Fe.fact_rows(orders, seg_cfg)
+    fact = Fe.fact_rows(orders, seg_cfg, broadcast_limit=DEFAULT_BROADCAST_ROWS)
     io.write_fact(fact, io.fact_path(out_dir), partition_by_month=partition_by_month)
     io.write_audit(audit, io.audit_path(out_dir))
     stored = io.read_fact(spark, io.fact_path(out_dir))

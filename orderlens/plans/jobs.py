@@ -286,6 +286,20 @@ def write_raw_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.read_raw_orders(R.read_raw_csv(spark, path))
 
 
+# Landed files are applied in this many steps by the refresh job.
+REFRESH_STEPS = 4
+
+
+def incremental_fact_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply every landed export file, in landing order, in a few steps; the
+    result equals the fact table built over the whole export."""
+    from orderlens.plans import incremental
+    raw = raw_orders(spark, source_dir)
+    n_files = raw.select("export_file").distinct().count()
+    per_step = max(1, -(-n_files // REFRESH_STEPS))
+    return incremental.refresh(spark, raw, scratch_path(spark, "refresh"), per_step)
+
+
 def write_report_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
     result = A.analyze(fact(spark, source_dir), AnalysisConfig(), reason_actions(spark, source_dir))
     return io.write_tables(result.tables(), scratch_path(spark, "report-tables"))
