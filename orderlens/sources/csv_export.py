@@ -13,13 +13,15 @@ def write_text_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed, comma-separated text with no index column.
 
     Fields holding commas, quotes or line breaks are quoted (quotes doubled);
-    earlier output at ``path`` is replaced.
+    white space is kept as written; earlier output at ``path`` is replaced.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("encoding", "UTF-8")
         .csv(path)

@@ -72,6 +72,8 @@ def read_raw_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
         .option("quote", '"')
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     df = reader.csv(path if isinstance(path, str) else list(path))
     # Everything stays text; the ingestion columns are restored to their types.
