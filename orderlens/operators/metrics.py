@@ -139,6 +139,23 @@ def kpis(fact: DataFrame, by: Keys = ()) -> DataFrame:
     ])
 
 
+def company_figures(fact: DataFrame, by: Keys = ()) -> DataFrame:
+    """The company-wide figures the insight detectors compare against: orders,
+    returned orders and rate, net revenue and distinct customers.  A lean
+    subset of :func:`kpis` with a single distinct count."""
+    agg = fact.groupBy(*by).agg(*[E(x) for x in (
+        "count(1) AS orders",
+        "count(DISTINCT customer_id) AS customers",
+        f"{sum_cents('net_revenue')} AS _net",
+        "CAST(coalesce(sum(return_flag), 0) AS BIGINT) AS returned_orders",
+    )])
+    return _select(agg, by, [
+        "CAST(orders AS BIGINT) AS orders", "CAST(customers AS BIGINT) AS customers",
+        f"{dollars_sql('_net')} AS net_revenue", "returned_orders",
+        f"{ratio_sql('returned_orders', 'orders', 100.0)} AS return_rate_pct",
+    ])
+
+
 # ------------------------------------------------------------ monthly trend
 
 

@@ -44,6 +44,21 @@ class AnalysisResult:
     candidates: DataFrame
     insights: DataFrame
 
+    def persist(self) -> "AnalysisResult":
+        """Cache the small result tables so that writing all of them, insights
+        included, computes each only once."""
+        for df in (self.kpis, self.monthly_trend, self.seasonal_drops, self.category_performance,
+                   self.regional_performance, self.top_return_drivers, self.segment_summary,
+                   self.candidates):
+            df.persist()
+        return self
+
+    def unpersist(self) -> None:
+        for df in (self.kpis, self.monthly_trend, self.seasonal_drops, self.category_performance,
+                   self.regional_performance, self.top_return_drivers, self.segment_summary,
+                   self.candidates):
+            df.unpersist()
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "kpis": self.kpis,
@@ -70,7 +85,7 @@ def candidates(fact: DataFrame, cfg: AnalysisConfig, by: Sequence[str] = (),
                categories: DataFrame | None = None, drivers: DataFrame | None = None,
                drops: DataFrame | None = None) -> DataFrame:
     """Rows of all six detectors, in the common insight columns."""
-    kpi = kpi if kpi is not None else M.kpis(fact, by)
+    kpi = kpi if kpi is not None else M.company_figures(fact, by)
     parts = [
         I.returns_category(fact, cfg, by, reason_actions, categories=categories, kpi=kpi),
         I.returns_sku(fact, cfg, by, reason_actions, drivers=drivers, kpi=kpi),
@@ -99,8 +114,8 @@ def analyze(fact: DataFrame, cfg: AnalysisConfig | None = None,
     regions = M.regional_performance(fact, by)
     drivers = M.top_return_drivers(fact, cfg, by)
     segments = M.segment_summary(fact, by)
-    cands = candidates(fact, cfg, by, reason_actions, kpi=kpi, categories=cats,
-                       drivers=drivers, drops=drops)
+    cands = candidates(fact, cfg, by, reason_actions, kpi=M.company_figures(fact, by),
+                       categories=cats, drivers=drivers, drops=drops)
     ranked = I.rank_insights(cands, cfg.top_n_insights, by, cfg.reserve_sku_slot)
     insights = ranked.select(*by, *RANKED_COLUMNS).orderBy(*by, "rank")
     return AnalysisResult(kpi, monthly, drops, cats, regions, drivers, segments, cands, insights)

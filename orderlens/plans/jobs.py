@@ -301,8 +301,12 @@ def incremental_fact_refresh_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def write_report_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    result = A.analyze(fact(spark, source_dir), AnalysisConfig(), reason_actions(spark, source_dir))
-    return io.write_tables(result.tables(), scratch_path(spark, "report-tables"))
+    result = A.analyze(fact(spark, source_dir), AnalysisConfig(),
+                       reason_actions(spark, source_dir)).persist()
+    try:
+        return io.write_tables(result.tables(), scratch_path(spark, "report-tables"))
+    finally:
+        result.unpersist()
 
 
 # ---------------------------------------------------------------- analysis
