@@ -43,20 +43,21 @@ class AnalysisResult:
     segment_summary: DataFrame
     candidates: DataFrame
     insights: DataFrame
+    company: DataFrame
 
     def persist(self) -> "AnalysisResult":
         """Cache the small result tables so that writing all of them, insights
         included, computes each only once."""
         for df in (self.kpis, self.monthly_trend, self.seasonal_drops, self.category_performance,
                    self.regional_performance, self.top_return_drivers, self.segment_summary,
-                   self.candidates):
+                   self.candidates, self.company):
             df.persist()
         return self
 
     def unpersist(self) -> None:
         for df in (self.kpis, self.monthly_trend, self.seasonal_drops, self.category_performance,
                    self.regional_performance, self.top_return_drivers, self.segment_summary,
-                   self.candidates):
+                   self.candidates, self.company):
             df.unpersist()
 
     def tables(self) -> dict[str, DataFrame]:
@@ -114,11 +115,13 @@ def analyze(fact: DataFrame, cfg: AnalysisConfig | None = None,
     regions = M.regional_performance(fact, by)
     drivers = M.top_return_drivers(fact, cfg, by)
     segments = M.segment_summary(fact, by)
-    cands = candidates(fact, cfg, by, reason_actions, kpi=M.company_figures(fact, by),
+    company = M.company_figures(fact, by)
+    cands = candidates(fact, cfg, by, reason_actions, kpi=company,
                        categories=cats, drivers=drivers, drops=drops)
     ranked = I.rank_insights(cands, cfg.top_n_insights, by, cfg.reserve_sku_slot)
     insights = ranked.select(*by, *RANKED_COLUMNS).orderBy(*by, "rank")
-    return AnalysisResult(kpi, monthly, drops, cats, regions, drivers, segments, cands, insights)
+    return AnalysisResult(kpi, monthly, drops, cats, regions, drivers, segments, cands, insights,
+                          company)
 
 
 def slice_predicate(start: dt.date | str | None, end: dt.date | str | None,

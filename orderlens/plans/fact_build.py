@@ -46,14 +46,20 @@ def build_fact(spark: SparkSession, raw: DataFrame, out_dir: str,
                clean_cfg: CleaningConfig | None = None,
                seg_cfg: SegmentConfig | None = None,
                stage_dir: str | None = None,
-               partition_by_month: bool = False) -> FactBuild:
-    """Clean, verify, enrich and write; returns the written table read back."""
+               partition_by_month: bool = False,
+               deduped: DataFrame | None = None) -> FactBuild:
+    """Clean, verify, enrich and write; returns the written table read back.
+
+    ``deduped`` may pass an already staged result of the drop and keep-first
+    steps over the same ``raw`` (with the same settings), which is then reused.
+    """
     clean_cfg = clean_cfg or CleaningConfig()
     R.validate_schema(raw)
     typed = R.type_orders(raw)
     order_by = [c for c in SOURCE_ORDER if c in typed.columns] or ["order_id"]
     stage_dir = stage_dir or scratch_path(spark, "fact-stage")
-    deduped = stage(C.dedupe(C.valid_rows(typed), clean_cfg, order_by), f"{stage_dir}/deduped")
+    if deduped is None:
+        deduped = stage(C.dedupe(C.valid_rows(typed), clean_cfg, order_by), f"{stage_dir}/deduped")
     tagged = stage(C.repair_steps(deduped, clean_cfg), f"{stage_dir}/repaired")
     orders = C.live_orders(tagged)
     # Gate, audit and read counts in one job: three one-row aggregations whose

@@ -75,7 +75,8 @@ def fact_build(spark: SparkSession, source_dir: str) -> FactBuild:
     with _lock:
         if key not in _builds:
             out = scratch_path(spark, "fact")
-            _builds[key] = build_fact(spark, raw_orders(spark, source_dir), out)
+            _builds[key] = build_fact(spark, raw_orders(spark, source_dir), out,
+                                      deduped=deduped_orders(spark, source_dir))
         return _builds[key]
 
 
