@@ -139,20 +139,38 @@ def kpis(fact: DataFrame, by: Keys = ()) -> DataFrame:
     ])
 
 
-def company_figures(fact: DataFrame, by: Keys = ()) -> DataFrame:
-    """The company-wide figures the insight detectors compare against: orders,
-    returned orders and rate, net revenue and distinct customers.  A lean
-    subset of :func:`kpis` with a single distinct count."""
+def company_figures(fact: DataFrame, by: Keys = (), peak_months: Sequence[int] = (11, 12)) -> DataFrame:
+    """The period-wide figures the insight detectors compare against, in one
+    aggregation: orders, returned orders and rate, net revenue, distinct
+    customers, orders per half-year, the latest order date, and profit, revenue
+    and discount of the peak months against the rest."""
+    peak = f"month IN ({', '.join(str(int(m)) for m in peak_months)})"
     agg = fact.groupBy(*by).agg(*[E(x) for x in (
         "count(1) AS orders",
         "count(DISTINCT customer_id) AS customers",
         f"{sum_cents('net_revenue')} AS _net",
         "CAST(coalesce(sum(return_flag), 0) AS BIGINT) AS returned_orders",
+        "CAST(coalesce(sum(CASE WHEN month <= 6 THEN 1 ELSE 0 END), 0) AS BIGINT) AS company_orders_h1",
+        "CAST(coalesce(sum(CASE WHEN month > 6 THEN 1 ELSE 0 END), 0) AS BIGINT) AS company_orders_h2",
+        "CAST(coalesce(sum(CASE WHEN month > 6 AND return_flag = 1 THEN 1 ELSE 0 END), 0) AS BIGINT) "
+        "AS _company_h2_ret",
+        "max(order_date) AS _latest",
+        f"coalesce(sum(CASE WHEN {peak} THEN 1 ELSE 0 END), 0) AS _peak_rows",
+        f"coalesce(sum(CASE WHEN NOT ({peak}) THEN 1 ELSE 0 END), 0) AS _rest_rows",
+        f"sum(CASE WHEN {peak} THEN {X.cents_sql('net_profit')} ELSE 0 END) AS _pp",
+        f"sum(CASE WHEN {peak} THEN {X.cents_sql('net_revenue')} ELSE 0 END) AS _pn",
+        f"sum(CASE WHEN NOT ({peak}) THEN {X.cents_sql('net_profit')} ELSE 0 END) AS _rp",
+        f"sum(CASE WHEN NOT ({peak}) THEN {X.cents_sql('net_revenue')} ELSE 0 END) AS _rn",
+        f"avg(CASE WHEN {peak} THEN discount_pct END) AS avg_discount_peak_pct",
+        f"avg(CASE WHEN NOT ({peak}) THEN discount_pct END) AS avg_discount_rest_pct",
     )])
     return _select(agg, by, [
         "CAST(orders AS BIGINT) AS orders", "CAST(customers AS BIGINT) AS customers",
         f"{dollars_sql('_net')} AS net_revenue", "returned_orders",
         f"{ratio_sql('returned_orders', 'orders', 100.0)} AS return_rate_pct",
+        "company_orders_h1", "company_orders_h2", "_company_h2_ret", "_latest",
+        "_peak_rows", "_rest_rows", "_pp", "_pn", "_rp", "_rn",
+        "avg_discount_peak_pct", "avg_discount_rest_pct",
     ])
 
 

@@ -86,14 +86,14 @@ def candidates(fact: DataFrame, cfg: AnalysisConfig, by: Sequence[str] = (),
                categories: DataFrame | None = None, drivers: DataFrame | None = None,
                drops: DataFrame | None = None) -> DataFrame:
     """Rows of all six detectors, in the common insight columns."""
-    kpi = kpi if kpi is not None else M.company_figures(fact, by)
+    kpi = kpi if kpi is not None else M.company_figures(fact, by, cfg.peak_months)
     parts = [
         I.returns_category(fact, cfg, by, reason_actions, categories=categories, kpi=kpi),
         I.returns_sku(fact, cfg, by, reason_actions, drivers=drivers, kpi=kpi),
-        I.region_decline(fact, cfg, by),
+        I.region_decline(fact, cfg, by, kpi=kpi),
         I.seasonal_drop(fact, cfg, by, drops=drops),
         I.churn_at_risk(fact, cfg, by, kpi=kpi),
-        I.discount_compression(fact, cfg, by),
+        I.discount_compression(fact, cfg, by, kpi=kpi),
     ]
     out = parts[0].select(*by, *INSIGHT_COLUMNS)
     for p in parts[1:]:
@@ -115,7 +115,7 @@ def analyze(fact: DataFrame, cfg: AnalysisConfig | None = None,
     regions = M.regional_performance(fact, by)
     drivers = M.top_return_drivers(fact, cfg, by)
     segments = M.segment_summary(fact, by)
-    company = M.company_figures(fact, by)
+    company = M.company_figures(fact, by, cfg.peak_months)
     cands = candidates(fact, cfg, by, reason_actions, kpi=company,
                        categories=cats, drivers=drivers, drops=drops)
     ranked = I.rank_insights(cands, cfg.top_n_insights, by, cfg.reserve_sku_slot)
