@@ -1,6 +1,7 @@
 """Further breakdowns of the fact table: a month x region x category cube,
 per-category monthly trends, the return-reason mix, month-end segment
-snapshots and cheap distinct-customer estimates."""
+snapshots, cheap distinct-customer estimates, realised price drift against the
+catalogue and acquisition cohorts."""
 
 from __future__ import annotations
 
@@ -148,3 +149,56 @@ def approx_distinct_customers_monthly(fact: DataFrame, rsd: float = 0.01) -> Dat
         F.approx_count_distinct("customer_id", rsd).alias("customers_estimate"),
     ).select("order_year_month", F.col("orders").cast("long"),
              F.col("customers_estimate").cast("long")).orderBy("order_year_month")
+
+
+def realised_price_drift(fact: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per product and month: orders, the mean realised unit price (before
+    discount) and its drift from the catalogue list price, in percent.
+
+    Orders are reduced to one row per (product, month) before they meet the
+    catalogue, so the join carries products x months rows, never order rows.
+    Products missing from the catalogue keep a NULL list price and drift.
+    """
+    per_month = fact.groupBy("product_id", "order_year_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("unit_price").alias("avg_unit_price"),
+    )
+    cat = catalog.select("product_id", "list_price")
+    j = per_month.join(cat, on="product_id", how="left")
+    return j.select(
+        "product_id", "order_year_month", F.col("orders").cast("long"), "avg_unit_price",
+        "list_price",
+        X.ratio(F.col("avg_unit_price") - F.col("list_price"), "list_price", 100.0)
+        .alias("price_drift_pct"),
+    ).orderBy("product_id", "order_year_month")
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Acquisition cohorts: customers grouped by the month of their first order,
+    followed through every later month with orders, customers still buying,
+    their share of the cohort and net revenue.
+
+    Orders are first reduced to one row per (customer, month); the cohort of a
+    customer is the earliest of its months, so no step holds more than one
+    customer's months.
+    """
+    per = fact.groupBy("customer_id", "order_year_month").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        X.sum_cents("net_revenue").alias("_net"),
+    )
+    first = per.groupBy("customer_id").agg(F.min("order_year_month").alias("cohort_month"))
+    tagged = per.join(first, on="customer_id")
+    size = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    agg = tagged.groupBy("cohort_month", "order_year_month").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum("_orders").alias("orders"),
+        F.sum("_net").alias("_net"),
+    ).join(size, on="cohort_month")
+    months = F.months_between(F.to_date("order_year_month", "yyyy-MM"),
+                              F.to_date("cohort_month", "yyyy-MM")).cast("int")
+    return agg.select(
+        "cohort_month", "order_year_month", months.alias("months_since"),
+        F.col("cohort_customers").cast("long"), F.col("active_customers").cast("long"),
+        X.ratio("active_customers", "cohort_customers", 100.0).alias("retention_pct"),
+        F.col("orders").cast("long"), X.dollars("_net").alias("net_revenue"),
+    ).orderBy("cohort_month", "order_year_month")

@@ -452,6 +452,14 @@ def segment_snapshots_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Ro.segment_snapshots(fact(spark, source_dir), SegmentConfig())
 
 
+def realised_price_drift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Ro.realised_price_drift(fact(spark, source_dir), table(spark, source_dir, "product_catalog"))
+
+
+def customer_cohorts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Ro.customer_cohorts(fact(spark, source_dir))
+
+
 def approx_distinct_customers_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Ro.approx_distinct_customers_monthly(fact(spark, source_dir))
 
