@@ -19,15 +19,11 @@ from orderlens.functions import exprs as X
 from orderlens.schema import (
     INGEST_COLUMNS,
     NUMERIC_RAW_COLUMNS,
-    RAW_TEXT_SCHEMA,
     REQUIRED_RAW_COLUMNS,
 )
 
 log = logging.getLogger(__name__)
 
-_TEXT_COLUMNS = ("order_id", "customer_id", "customer_region", "product_id",
-                 "product_name", "category", "return_reason")
-
 FINDINGS_SCHEMA = T.StructType([
     T.StructField("column_name", T.StringType()),
     T.StructField("finding", T.StringType()),
@@ -201,10 +197,6 @@ def unknown_flag_count(raw: DataFrame) -> DataFrame:
     return raw.agg(X.count_if(~X.known_flag("returned")).alias("unknown_returned_tokens"))
 
 
-def empty_raw(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RAW_TEXT_SCHEMA)
-
-
 __all__ = [
     "INGEST_COLUMNS",
     "coercion_report",
