@@ -9,8 +9,8 @@ counts AS (
            (SELECT count_if(price_reset) FROM ranged) AS prices_out_of_range_reset,
            (SELECT count_if(unit_price_imputed) FROM priced) AS prices_imputed,
            0 AS rows_dropped_missing_price,
-           (SELECT count_if(region_fill = 'customer') FROM regioned) AS regions_filled_by_customer_mode,
-           (SELECT count_if(region_fill = 'global') FROM regioned) AS regions_filled_by_global_mode,
+           (SELECT count_if(coalesce(region_fill = 'customer', false)) FROM regioned) AS regions_filled_by_customer_mode,
+           (SELECT count_if(coalesce(region_fill = 'global', false)) FROM regioned) AS regions_filled_by_global_mode,
            0 AS rows_dropped_missing_region,
            (SELECT count_if(reason_filled) FROM reasoned) AS return_reasons_filled_unknown,
            (SELECT count_if(discount_fixed) FROM discounted) AS discounts_filled_or_clipped,

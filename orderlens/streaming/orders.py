@@ -5,11 +5,11 @@ and, per micro-batch:
 
 * types every row as the batch reader does and tags rows that cannot be used
   (missing keys, unreadable date);
-* keeps per-``order_id`` state in the state store (checkpointed, so it survives
-  restarts and executor loss): whether any row of the order was seen and
-  whether a valid row was accepted.  Rows of one order within a batch are taken
-  in landing order (landing time, file, line), so the first valid row wins and
-  later ones are repeats, however the batch was split;
+* keeps, per ``order_id``, the earliest landing position (landing time, file,
+  line) of a usable row and of any row, as a streaming aggregation whose state
+  Spark checkpoints (so it survives restarts and executor loss).  A minimum does
+  not depend on how files were cut into batches, so the first usable row of an
+  order wins and later ones are repeats; everything runs in the JVM;
 * writes accepted rows to the order table, rejected rows with their reason to a
   quarantine table and one row of quality counts per landed file, each into a
   folder named after the batch id, so a batch re-run after a failure replaces
@@ -22,12 +22,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlens.functions import exprs as X
 from orderlens.operators.cleaning import unrecoverable
@@ -36,20 +33,6 @@ from orderlens.sources.raw import type_orders
 
 POSITION = ["ingested_at", "export_file", "line_no"]
 
-ROW_SCHEMA = T.StructType(
-    list(TYPED_SCHEMA.fields)
-    + [
-        T.StructField("export_file", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("ingested_at", T.TimestampType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("repeated", T.BooleanType()),
-    ]
-)
-STATE_SCHEMA = T.StructType([
-    T.StructField("seen", T.BooleanType()),
-    T.StructField("accepted", T.BooleanType()),
-])
 ORDER_COLUMNS = [f.name for f in TYPED_SCHEMA.fields] + ["export_file", "line_no", "ingested_at"]
 
 
@@ -104,47 +87,48 @@ def tag_rows(raw: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def first_in_landing_order(position: list[str], columns: list[str]):
-    """The per-order state function.
+def mark_orders(tagged: DataFrame) -> DataFrame:
+    """This batch's typed rows (``part`` = 'row') together with, for every order
+    id they touch, the earliest landing position of a usable row and of any row
+    over the whole stream (``part`` = 'key').
 
-    It is built in a closure so that it is shipped to the Python workers by
-    value (it needs only NumPy and pandas there).  It receives all rows of one
-    order id in a batch and marks them in landing order: ``repeated`` when an
-    earlier row of the order (any row, copies included) was seen, and reason
-    'repeated_order' for a usable row after the accepted one.
+    The positions are a streaming aggregation per order id: Spark keeps them in
+    the state store, checkpointed, for the whole stream, and a minimum does not
+    depend on how rows were split into batches.
     """
-    def mark(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(position, kind="stable", ignore_index=True)
-        seen, accepted = (state.get if state.exists else (False, False))
-        repeated = np.ones(len(pdf), dtype=bool)
-        repeated[0] = bool(seen)
-        usable = pdf["reason"].isna().to_numpy()
-        reason = pdf["reason"].to_numpy(dtype=object).copy()
-        if usable.any():
-            later = usable.copy()
-            if not accepted:
-                later[int(np.argmax(usable))] = False
-                accepted = True
-            reason[later] = "repeated_order"
-        pdf["reason"] = reason
-        pdf["repeated"] = repeated
-        state.update((True, bool(accepted)))
-        yield pdf[columns]
-
-    return mark
-
-
-def mark_orders(tagged: DataFrame) -> DataFrame:
-    """Rows with an order id go through the per-order state; rows without one
-    are unusable and cannot repeat anything."""
-    keyed = tagged.where(F.col("order_id").isNotNull())
-    marked = keyed.groupBy("order_id").applyInPandasWithState(
-        first_in_landing_order(POSITION, ROW_SCHEMA.fieldNames()), ROW_SCHEMA, STATE_SCHEMA,
-        "append", GroupStateTimeout.NoTimeout,
+    pos = F.struct("ingested_at", "export_file", "line_no")
+    keys = (
+        tagged.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.min(F.when(F.col("reason").isNull(), pos)).alias("_accept_pos"),
+            F.min(pos).alias("_first_pos"),
+        )
+        .withColumn("part", F.lit("key"))
+    )
+    rows = tagged.select(*ORDER_COLUMNS, "reason").withColumn("part", F.lit("row"))
+    return rows.unionByName(keys, allowMissingColumns=True)
+
+
+def resolve_batch(batch: DataFrame) -> DataFrame:
+    """The batch's rows with ``reason`` set to 'repeated_order' for usable rows
+    other than the accepted one of their order, and ``repeated`` marking rows
+    that are not the first row ever seen of their order id (identical copies of
+    one line count once)."""
+    rows = batch.where(F.col("part") == "row").drop("part", "_accept_pos", "_first_pos")
+    keys = batch.where(F.col("part") == "key").select("order_id", "_accept_pos", "_first_pos")
+    line = Window.partitionBy("order_id", "export_file", "line_no").orderBy("ingested_at")
+    pos = F.struct("ingested_at", "export_file", "line_no")
+    r = rows.withColumn("_copy", F.row_number().over(line)).join(keys, on="order_id", how="left")
+    first_copy = F.col("_copy") == 1
+    accepted = F.col("reason").isNull() & (pos == F.col("_accept_pos")) & first_copy
+    first_seen = (pos == F.col("_first_pos")) & first_copy
+    return r.select(
+        *ORDER_COLUMNS,
+        F.when(F.col("reason").isNull() & ~F.coalesce(accepted, F.lit(False)), F.lit("repeated_order"))
+        .otherwise(F.col("reason")).alias("reason"),
+        (F.col("order_id").isNotNull() & ~F.coalesce(first_seen, F.lit(False))).alias("repeated"),
     )
-    unkeyed = tagged.where(F.col("order_id").isNull()).withColumn("repeated", F.lit(False))
-    return marked.unionByName(unkeyed)
 
 
 def file_quality(marked: DataFrame) -> DataFrame:
@@ -168,7 +152,7 @@ def file_quality(marked: DataFrame) -> DataFrame:
 
 def _write_batch(paths: StreamPaths):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = resolve_batch(batch).persist()
         part = f"batch_id={batch_id}"
         batch.where(F.col("reason").isNull()).select(*ORDER_COLUMNS) \
             .write.mode("overwrite").parquet(f"{paths.orders}/{part}")
@@ -186,7 +170,7 @@ def start_ingest(spark: SparkSession, landing_dir: str, paths: StreamPaths,
     writer = (
         marked.writeStream.foreachBatch(_write_batch(paths))
         .option("checkpointLocation", paths.ingest_checkpoint)
-        .outputMode("append")
+        .outputMode("update")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -201,7 +185,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*schema.fieldNames())
 
 
-ORDER_TABLE_SCHEMA = T.StructType([f for f in ROW_SCHEMA.fields if f.name in ORDER_COLUMNS])
+ORDER_TABLE_SCHEMA = T.StructType(list(TYPED_SCHEMA.fields) + [
+    T.StructField("export_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("ingested_at", T.TimestampType()),
+])
 QUARANTINE_SCHEMA = T.StructType(list(ORDER_TABLE_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
 FILE_QUALITY_SCHEMA = T.StructType([
     T.StructField("export_file", T.StringType()),
