@@ -40,6 +40,7 @@ class CoTraining:
     pool: int = 6_000
     rounds: int = 3
     handed: float = 0.05
+    confident: float = 0.95
     held_out: int = 5
     least_documents: int = 10
 
@@ -90,11 +91,13 @@ def _scores(scorer: Scorer):
     return scores
 
 
-def _surest(scores: np.ndarray, share: float, handed: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows with the highest and lowest scores, in the proportion of the labels."""
-    order = np.argsort(scores, kind="stable")
-    yes = int(round(handed * share * len(order)))
-    no = int(round(handed * (1 - share) * len(order)))
+def _surest(margins: np.ndarray, share: float, settings: CoTraining) -> tuple[np.ndarray, np.ndarray]:
+    """The rows with the highest and lowest margins, in the proportion of the labels, as far
+    as their probability is ``confident``."""
+    order = np.argsort(margins, kind="stable")
+    needed = np.log(settings.confident / (1 - settings.confident))
+    yes = min(int(round(settings.handed * share * len(order))), int((margins >= needed).sum()))
+    no = min(int(round(settings.handed * (1 - share) * len(order))), int((margins <= -needed).sum()))
     return np.concatenate([order[len(order) - yes:], order[:no]]), np.repeat([1.0, 0.0], [yes, no])
 
 
@@ -115,7 +118,7 @@ def co_train(labelled: list[Rows], labels: np.ndarray, pool: list[Rows], setting
     for _ in range(settings.rounds):
         taken = []
         for view in (0, 1):
-            picks, guesses = _surest(pool[view].take(free).margins(weights[view]), known.mean(), settings.handed)
+            picks, guesses = _surest(pool[view].take(free).margins(weights[view]), known.mean(), settings)
             given[1 - view].append((free[picks], guesses))
             taken.append(free[picks])
         free = np.setdiff1d(free, np.concatenate(taken))
