@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
 from orderlens.llm.sketches import estimate_jaccard, registers_of, shingle_set
-from orderlens.session import scratch_path, stage
+from orderlens.session import bounded_broadcast, scratch_path, stage
 
 
 @dataclass(frozen=True)
@@ -102,18 +102,23 @@ def _confirmed(percent: int):
 def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, settings: NearDuplicateSettings,
            work: str) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
-    side = lambda x: sketches.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"size_{x}"),
-                                     F.col("sketch").alias(f"sketch_{x}"))
-    likely = stage(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_likely(settings), "a long, b long"),
-                   f"{work}/likely")
-    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    sets = stage(docs.join(wanted, "doc_id", "left_semi").mapInPandas(
+    side = lambda x: _named_in(sketches, pairs).select(
+        F.col("doc_id").alias(x), F.col("n_shingles").alias(f"size_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+    likely = stage(side("a").join(bounded_broadcast(pairs), "a").join(side("b"), "b").mapInPandas(
+        _likely(settings), "a long, b long"), f"{work}/likely")
+    sets = stage(_named_in(docs, likely).mapInPandas(
         _full_sets(settings.shingle_words), "doc_id long, shingles binary"), f"{work}/sets")
     full = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}"))
-    return stage(likely.join(full("a"), "a").join(full("b"), "b").mapInPandas(
+    return stage(full("a").join(bounded_broadcast(likely), "a").join(full("b"), "b").mapInPandas(
         _confirmed(settings.percent), "a long, b long"), f"{work}/confirmed")
 
 
+def _named_in(table: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose document is in a pair, found before anything large moves."""
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    return table.join(bounded_broadcast(ids), "doc_id", "left_semi")
+
+
 def _star_pairs(sketches: DataFrame, settings: NearDuplicateSettings, work: str) -> DataFrame:
     """Pairs of a bucket's members with its central ones, with the best rank of the centre."""
     keys = F.transform(F.sequence(F.lit(0), F.lit(settings.bands - 1)), lambda band: F.xxhash64(
@@ -156,7 +161,8 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     label = lambda x: found.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}"))
     apart = pairs.where("rank > 1").join(label("a"), "a", "left").join(label("b"), "b", "left").where(
         F.coalesce("in_a", "a") != F.coalesce("in_b", "b"))
-    more = _links(apart.select("a", "b"), sketches, docs, settings, f"{work}/more")
+    apart = stage(apart.select("a", "b"), f"{work}/apart")
+    more = _links(apart, sketches, docs, settings, f"{work}/more")
     if not more.isEmpty():
         found = connected_components(found.union(more), f"{work}/more")
     return classed.join(found.select(F.col("node").alias("first"), "component"), "first", "left").select(
