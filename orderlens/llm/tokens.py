@@ -3,22 +3,14 @@
 from __future__ import annotations
 
 import json
-import re
-import struct
 from functools import cache
 from itertools import islice
 
-import regex
+import numpy as np
 import tiktoken
 
 # How byte-level BPE vocabularies split a text before merging; ids never span a split.
-SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# The same split in the quicker standard module, right for texts whose only digits are decimal
-# and ASCII or Latin-1 letters.
-PLAIN = re.compile(r"[\x00-\x7F\xC0-\xD6\xD8-\xF6\xF8-\xFF]*")
-SPLIT_PLAIN = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
-# Split parts remembered per process; the memory is emptied when full.
-REMEMBERED_PARTS = 300_000
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _byte_letters() -> dict[int, int]:
@@ -32,16 +24,11 @@ def _byte_letters() -> dict[int, int]:
 BYTE_LETTERS = _byte_letters()
 
 
-class TextEncoder(dict):
+class TextEncoder:
     """Encodes texts by a byte-level BPE vocabulary in a ``tokenizers`` JSON file, whose ids
-    follow the order of merges.
-
-    As ids depend on a split part alone, each part is encoded once and remembered.
-    Strings of special tokens in a text are ordinary text.
-    """
+    follow the order of merges.  Strings of special tokens in a text are ordinary text."""
 
     def __init__(self, vocabulary: str):
-        super().__init__()
         file = json.loads(vocabulary)
         split = file.get("pre_tokenizer") or {}
         if split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
@@ -50,19 +37,10 @@ class TextEncoder(dict):
         letter_bytes = {letter: byte for byte, letter in BYTE_LETTERS.items()}
         ranks = {token.translate(letter_bytes).encode("latin-1"): rank
                  for token, rank in file["model"]["vocab"].items() if token not in special}
-        self.merges = tiktoken.Encoding("file", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= REMEMBERED_PARTS:
-            self.clear()
-        ids = self.merges.encode_ordinary(part)
-        value = self[part] = struct.pack(f"<{len(ids)}I", *ids)
-        return value
+        self.merges = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str | None) -> bytes:
-        text = text or ""
-        split = SPLIT_PLAIN if PLAIN.fullmatch(text) else SPLIT
-        return b"".join(map(self.__getitem__, split.findall(text)))
+        return np.array(self.merges.encode_ordinary(text or ""), "<u4").tobytes()
 
 
 @cache
