@@ -32,7 +32,7 @@ class CoTraining:
     """Models are fitted on at most ``labelled`` labelled and ``pool`` unlabelled documents,
     drawn by the hash of their ids.  In each of ``rounds`` rounds a view hands on the
     ``handed`` share of the pool that it is surest of, in the proportion of the labels.
-    One labelled document in ``held_out`` is kept for calibration; features found in fewer
+    About one labelled document in ``held_out`` is kept for calibration; features found in fewer
     than ``least_documents`` of the others aren't learned.
     """
 
@@ -104,12 +104,13 @@ def _surest(margins: np.ndarray, share: float, settings: CoTraining) -> tuple[np
 def co_train(labelled: list[Rows], labels: np.ndarray, pool: list[Rows], settings: CoTraining) -> tuple[list[np.ndarray], np.ndarray]:
     """Weights of both views and the factors that fuse them, for labels of 0 and 1.
 
-    Without labels of both kinds every document gets their share, or one half.
+    With fewer than ``held_out`` labels of either kind every document gets their share, or
+    one half if there are none.
     """
-    if len(set(labels)) < 2:
+    if min((labels == 0).sum(), (labels == 1).sum()) < settings.held_out:
         share = np.clip(labels.mean() if len(labels) else 0.5, 0.001, 0.999)
         return [np.zeros(DIMENSIONS)] * 2, np.array([np.log(share / (1 - share)), 0.0, 0.0])
-    held = np.arange(len(labels)) % settings.held_out == 0
+    held = np.random.default_rng(0).random(len(labels)) < 1 / settings.held_out
     rows, known = np.flatnonzero(~held), labels[~held]
     own = [view.take(rows).common(settings.least_documents) for view in labelled]
     weights = [fit(view, known) for view in own]
