@@ -146,7 +146,11 @@ def archive_index(records: DataFrame) -> DataFrame:
     # 40 bits make ten hexadecimal or eight base-32 digits.
     groups = [F.lpad(F.conv(F.substring("_sha1", i, 10), 16, 32), 8, "0") for i in (1, 11, 21, 31)]
     base32 = F.translate(F.upper(F.concat(*groups)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
-    return lengths.join(stored.dropDuplicates(["refers_to"]), "refers_to", "left").select(
+    # Responses refer to nothing; joined, they would all meet in the partition of the null key.
+    revisits = lengths.where("refers_to is not null").join(stored.dropDuplicates(["refers_to"]), "refers_to", "left")
+    responses = lengths.where("refers_to is null").withColumns(
+        {"_bytes": F.lit(None).cast("long"), "_stored": F.lit(None).cast("string")})
+    return revisits.unionByName(responses).select(
         "page_id", F.coalesce("payload_bytes", "_bytes").alias("payload_bytes"),
         F.coalesce("_sha1", "_stored").alias("_sha1"), "record_type", "refers_to",
     ).select("page_id", "payload_bytes", base32.alias("payload_digest"), "record_type", "refers_to")
