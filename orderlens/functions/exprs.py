@@ -122,17 +122,8 @@ def count_if(cond: str | Column) -> Column:
 
 
 def money_sql(c: str) -> str:
-    """SQL for compact dollar text: $1.23M, $46K, $1.5K, $999; NULL gives an em
-    dash; a minus sign follows the dollar sign."""
-    x = f"CAST(({c}) AS DOUBLE)"
-    a = f"abs({x})"
-    return (
-        f"CASE WHEN {x} IS NULL THEN '—' ELSE concat('$', CASE WHEN {x} < 0 THEN '-' ELSE '' END, "
-        f"CASE WHEN {a} >= 1000000.0 THEN concat(format_string('%.2f', {a} / 1000000.0), 'M') "
-        f"WHEN {a} >= 10000.0 THEN concat(format_string('%.0f', {a} / 1000.0), 'K') "
-        f"WHEN {a} >= 1000.0 THEN concat(format_string('%.1f', {a} / 1000.0), 'K') "
-        f"ELSE format_string('%.0f', {a}) END) END"
-    )
+    """SQL for an amount in whole dollars, such as 12,345 USD; NULL gives 'no amount'."""
+    return f"coalesce(concat(format_number(CAST(({c}) AS DOUBLE), 0), ' USD'), 'no amount')"
 
 
 def pct_sql(c: str, digits: int = 1) -> str:

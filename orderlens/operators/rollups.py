@@ -157,16 +157,19 @@ def realised_price_drift(fact: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Orders are reduced to one row per (product, month) before they meet the
     catalogue, so the join carries products x months rows, never order rows.
+    Prices that cleaning filled in say nothing of the price asked: they are left
+    out of the mean and counted in ``orders_imputed``.
     Products missing from the catalogue keep a NULL list price and drift.
     """
     per_month = fact.groupBy("product_id", "order_year_month").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.avg("unit_price").alias("avg_unit_price"),
+        F.sum(F.col("unit_price_imputed").cast("long")).alias("orders_imputed"),
+        F.avg(F.when(~F.col("unit_price_imputed"), F.col("unit_price"))).alias("avg_unit_price"),
     )
     cat = catalog.select("product_id", "list_price")
     j = per_month.join(cat, on="product_id", how="left")
     return j.select(
-        "product_id", "order_year_month", F.col("orders").cast("long"), "avg_unit_price",
+        "product_id", "order_year_month", F.col("orders").cast("long"), "orders_imputed", "avg_unit_price",
         "list_price",
         X.ratio(F.col("avg_unit_price") - F.col("list_price"), "list_price", 100.0)
         .alias("price_drift_pct"),

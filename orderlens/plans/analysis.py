@@ -151,8 +151,15 @@ def slice_predicate(start: dt.date | str | None, end: dt.date | str | None,
 
 def slice_orders(fact: DataFrame, start, end, regions: Sequence[str] = (),
                  categories: Sequence[str] = ()) -> DataFrame:
-    """Fact rows of one dashboard slice; the predicate reaches the Parquet scan."""
-    return fact.where(slice_predicate(start, end, regions, categories))
+    """Fact rows of one dashboard slice; the predicate reaches the Parquet scan, and its
+    month range skips the folders of a table that is split by month."""
+    part = fact.where(slice_predicate(start, end, regions, categories))
+    month = lambda day: F.date_format(F.lit(day).cast("date"), "yyyy-MM")
+    if start is not None:
+        part = part.where(F.col("order_year_month") >= month(start))
+    if end is not None:
+        part = part.where(F.col("order_year_month") <= month(end))
+    return part
 
 
 def analyze_slice(fact: DataFrame, start, end, regions: Sequence[str] = (),

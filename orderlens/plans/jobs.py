@@ -259,8 +259,10 @@ def customer_rfm_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Fe.segment_customers(Fe.customer_rfm(Fe.money_features(_clean(spark, source_dir))),
-                                SegmentConfig())
+    orders = _clean(spark, source_dir)
+    if orders.isEmpty():
+        raise ValueError("there are no orders to segment customers by")
+    return Fe.segment_customers(Fe.customer_rfm(Fe.money_features(orders)), SegmentConfig())
 
 
 # ---------------------------------------------------------------- storage
@@ -485,12 +487,3 @@ def inject_defects_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from orderlens.sources.csv_export import write_text_csv
     write_text_csv(out, scratch_path(spark, "defects-csv"))
     return out
-
-
-def synthesize_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    products = table(spark, source_dir, "product_catalog")
-    customers = table(spark, source_dir, "customer_master")
-    season = table(spark, source_dir, "season_weights")
-    n = raw_orders(spark, source_dir).count()
-    return Sa.synthesize_orders(spark, products, customers, season, n_orders=n,
-                                start="2023-01-01", months=24, seed=7)

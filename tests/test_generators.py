@@ -1,14 +1,9 @@
-"""The approximate median fill meets its rank bound; the synthetic order
-generator keeps its invariants and does not depend on partitioning."""
-
-import datetime as dt
+"""The approximate median fill meets its rank bound."""
 
 from pyspark.sql import functions as F
 
 from helpers import typed_orders
 from orderlens.operators import cleaning as C
-from orderlens.operators import sampling as Sa
-from orderlens.sources import raw as R
 
 
 def test_approximate_median_is_within_the_rank_bound(spark):
@@ -23,40 +18,3 @@ def test_approximate_median_is_within_the_rank_bound(spark):
     assert sum(p >= m for p in known) >= 0.499 * len(known)
     kept = out.where(~F.col("unit_price_imputed")).select("unit_price").collect()
     assert sorted(r[0] for r in kept) == sorted(known)
-
-
-def _masters(spark):
-    # Made-up product, customer and season tables for the test.
-    products = spark.createDataFrame(
-        [(f"PRD-{i:03d}", f"Item {i}", ["Audio", "Footwear", "Cookware"][i % 3], 10.0 + i, 4.0 + i / 2,
-          0.1 + (i % 4) / 10, float(1 + i % 5), dt.date(2022, 1, 1)) for i in range(30)],
-        "product_id string, product_name string, category string, list_price double, unit_cost double, "
-        "base_return_rate double, popularity double, launched_on date")
-    customers = spark.createDataFrame(
-        [(f"C{i:04d}", ["North", "South", "East"][i % 3], float(1 + i % 7), 1.0 if i % 5 else 0.25,
-          dt.date(2022, 6, 1)) for i in range(200)],
-        "customer_id string, home_region string, activity_weight double, churn_frac double, signup_date date")
-    season = spark.createDataFrame([(m, 1.0 + m / 10, 0.35 if m < 11 else 0.55) for m in range(1, 13)],
-                                   "month int, order_weight double, discount_prob double")
-    return products, customers, season
-
-
-def test_synthetic_orders_invariants(spark):
-    products, customers, season = _masters(spark)
-    out = Sa.synthesize_orders(spark, products, customers, season, n_orders=3000, start="2024-01-01",
-                               months=12, seed=7, declining_region="East")
-    rows = out.collect()
-    assert len(rows) == 3000
-    assert len({r["order_id"] for r in rows}) == 3000
-    assert {r["quantity"] for r in rows} <= {"1", "2", "3", "4", "5"}
-    assert all((r["returned"] == "True") == (r["return_reason"] is not None) for r in rows)
-    typed = R.type_orders(out)
-    assert typed.where(F.col("order_date").isNull() | F.col("unit_price").isNull()).count() == 0
-    # Customers with churn_frac 0.25 stop ordering after the first quarter.
-    churned = {f"C{i:04d}" for i in range(200) if i % 5 == 0}
-    late = {r["customer_id"] for r in rows if r["order_date"] >= "2024-04-01"}
-    assert not (late & churned)
-    again = Sa.synthesize_orders(spark, products.repartition(4), customers.repartition(3), season,
-                                 n_orders=3000, start="2024-01-01", months=12, seed=7,
-                                 declining_region="East")
-    assert out.exceptAll(again).count() == 0

@@ -112,3 +112,12 @@ def test_money_features_of_odd_rows_stay_null(spark):
     df = typed_orders(spark, [{"unit_price": None}, {"quantity": 0.0}])
     rows = Fe.money_features(df).orderBy("line_no").collect()
     assert rows[0]["gross_revenue"] is None and rows[1]["margin_pct"] is None
+
+
+def test_an_imputed_price_does_not_move_the_drift(spark):
+    fact = spark.createDataFrame(
+        [("A", "2024-03", 11.0, False), ("A", "2024-03", 13.0, False), ("A", "2024-03", 900.0, True)],
+        "product_id string, order_year_month string, unit_price double, unit_price_imputed boolean")
+    catalog = spark.createDataFrame([("A", 10.0)], "product_id string, list_price double")
+    row = Ro.realised_price_drift(fact, catalog).first()
+    assert (row.orders, row.orders_imputed, row.avg_unit_price, row.price_drift_pct) == (3, 1, 12.0, 20.0)
