@@ -6,7 +6,8 @@
    surely (at a similarity of 0.8, all but one pair in 100,000).
 3. A bucket never lists all its pairs.  Its members meet only its most central
    members, those that share most buckets with others: first the foremost one, then,
-   for members that are still in another component, the next ones.
+   for members that are still in another component, the next ones.  What is still
+   apart after that is joined on its rarest shingles, which finds every similar pair.
 4. For each pair the similarity is estimated from the sketches by likelihood.  Pairs
    well below the threshold go; the others are confirmed on the full sets.
 5. Links form components.
@@ -33,8 +34,8 @@ class NearDuplicateSettings:
     """``percent`` is the least similarity of a link, in hundredths of the union.
 
     ``bands`` times ``rows`` registers are kept a document.  ``centres`` is how many
-    central members of a bucket the others are compared with; buckets of up to
-    ``centres`` + 1 members are thereby compared in full.
+    central members of a bucket the others are compared with before the stragglers;
+    buckets of up to ``centres`` + 1 members are thereby compared in full.
     """
 
     shingle_words: int = 5
@@ -76,6 +77,14 @@ def _full_sets(width: int):
     return sets
 
 
+def _single_shingles(width: int):
+    def shingles(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                yield pd.DataFrame({"shingle": shingle_set(text, width).view(np.int64)}).assign(doc_id=doc_id)
+    return shingles
+
+
 def _likely(settings: NearDuplicateSettings):
     def likely(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -119,13 +128,17 @@ def _named_in(table: DataFrame, pairs: DataFrame) -> DataFrame:
     return table.join(bounded_broadcast(ids), "doc_id", "left_semi")
 
 
-def _star_pairs(sketches: DataFrame, settings: NearDuplicateSettings, work: str) -> DataFrame:
-    """Pairs of a bucket's members with its central ones, with the best rank of the centre."""
+def _bucket_members(sketches: DataFrame, settings: NearDuplicateSettings, work: str) -> DataFrame:
+    """The documents of every bucket that holds at least two, with the bucket's ``size``."""
     keys = F.transform(F.sequence(F.lit(0), F.lit(settings.bands - 1)), lambda band: F.xxhash64(
         band, F.substring(F.col("sketch"), band * settings.rows + 1, F.lit(settings.rows))))
     entries = sketches.select("doc_id", F.explode(keys).alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stage(entries.join(shared, "bucket"), f"{work}/members")
+    return stage(entries.join(shared, "bucket"), f"{work}/members")
+
+
+def _star_pairs(members: DataFrame, settings: NearDuplicateSettings, work: str) -> DataFrame:
+    """Pairs of a bucket's members with its central ones, with the best rank of the centre."""
     degree = members.groupBy("doc_id").agg(F.sum("size").alias("degree"))
     order = Window.partitionBy("bucket").orderBy(F.desc("degree"), "doc_id")
     centres = members.join(degree, "doc_id").withColumn("rank", F.row_number().over(order)) \
@@ -135,6 +148,45 @@ def _star_pairs(sketches: DataFrame, settings: NearDuplicateSettings, work: str)
                  .agg(F.min("rank").alias("rank")), f"{work}/pairs")
 
 
+def _split_groups(members: DataFrame, key: str) -> DataFrame:
+    """The ``members`` of every group ``key`` with more than one component, and its ``largest``."""
+    largest = members.groupBy(key, "component").count().groupBy(key).agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("components"))
+    return members.join(largest.where("components > 1").drop("components"), key)
+
+
+def _straggler_pairs(members: DataFrame, sketches: DataFrame, docs: DataFrame, found: DataFrame, met: DataFrame,
+                     settings: NearDuplicateSettings, work: str) -> DataFrame:
+    """Every pair that may be similar among documents whose bucket is still split, but for those ``met``.
+
+    With shingles in one order for all, two sets of the wanted similarity share one among
+    the first of each, as many as a set may lack and one more.  With the rarest first,
+    texts that only have a common passage don't meet.  Of two components one isn't the
+    largest with a shingle, so only documents outside the largest look for partners.
+    """
+    labelled = members.where(F.col("size") > settings.centres + 1).join(
+        found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    split = stage(_split_groups(labelled, "bucket").select("doc_id", "component").distinct()
+                  .join(sketches.select("doc_id", "n_shingles"), "doc_id"), f"{work}/split")
+    shingles = stage(docs.join(bounded_broadcast(split.select("doc_id")), "doc_id", "left_semi").mapInPandas(
+        _single_shingles(settings.shingle_words), "doc_id long, shingle long"), f"{work}/shingles")
+    rarest = Window.partitionBy("doc_id").orderBy("n", "shingle")
+    first = shingles.join(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shingle", "left") \
+        .withColumn("n", F.coalesce("n", F.lit(1))).withColumn("place", F.dense_rank().over(rarest)) \
+        .join(split, "doc_id").where(F.col("n") > 1) \
+        .where(100 * (F.col("place") - 1) <= (100 - settings.percent) * F.col("n_shingles"))
+    first = stage(_split_groups(first.select("shingle", "doc_id", "component", "n_shingles"), "shingle"), f"{work}/first-shingles")
+    side = lambda x: first.select("shingle", F.col("doc_id").alias(x), F.col("component").alias(f"in_{x}"),
+                                  F.col("n_shingles").alias(f"size_{x}"), F.col("largest").alias(f"largest_{x}"))
+    alike = 100 * F.least("size_x", "size_y") >= settings.percent * F.greatest("size_x", "size_y")
+    once = (F.col("in_y") == F.col("largest_y")) | (F.col("x") < F.col("y"))
+    pairs = side("x").where("in_x != largest_x").join(side("y"), "shingle").where(
+        (F.col("in_x") != F.col("in_y")) & alike & once)
+    return stage(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+                 .join(met, ["a", "b"], "left_anti"), f"{work}/stragglers")
+
+
 def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     its links lead to) and ``kept`` (whether that is its own).
@@ -155,7 +207,8 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
                      .where("first is null or first = doc_id").select("doc_id", "n_shingles", "sketch"),
                      f"{work}/representatives")
 
-    pairs = _star_pairs(sketches, settings, work)
+    members = _bucket_members(sketches, settings, work)
+    pairs = _star_pairs(members, settings, work)
     links = _links(pairs.where("rank = 1").select("a", "b"), sketches, docs, settings, f"{work}/first")
     found = stage(connected_components(links, f"{work}/first"), f"{work}/first/components")
     label = lambda x: found.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}"))
@@ -164,7 +217,11 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     apart = stage(apart.select("a", "b"), f"{work}/apart")
     more = _links(apart, sketches, docs, settings, f"{work}/more")
     if not more.isEmpty():
-        found = connected_components(found.union(more), f"{work}/more")
+        found = stage(connected_components(found.union(more), f"{work}/more"), f"{work}/more/components")
+    stragglers = _straggler_pairs(members, sketches, docs, found, pairs, settings, work)
+    if not stragglers.isEmpty():
+        last = _links(stragglers, sketches, docs, settings, f"{work}/last")
+        found = connected_components(found.union(last), f"{work}/last")
     return classed.join(found.select(F.col("node").alias("first"), "component"), "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")
     ).withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -60,7 +60,8 @@ def test_outliers_of_a_source_are_rejected_and_others_kept(spark):
     assert {i for i in languages if not got[i]} == {i for i in languages if i >= 80}
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("centres", [8, 1])
+def test_near_duplicates_match_brute_force(spark, centres):
     rng = random.Random(5)
     texts = list(ODD)
     for group in range(12):
@@ -81,7 +82,7 @@ def test_near_duplicates_match_brute_force(spark):
         for b in range(a):
             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 parent[max(root(a), root(b))] = min(root(a), root(b))
-    got = near_duplicates(docs(spark, texts), NearDuplicateSettings(shingle_words=2)).collect()
+    got = near_duplicates(docs(spark, texts), NearDuplicateSettings(shingle_words=2, centres=centres)).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got} == {
         (i, len(s), root(i), root(i) == i) for i, s in enumerate(sets)}
 
