@@ -289,18 +289,16 @@ def write_raw_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.read_raw_orders(R.read_raw_csv(spark, path))
 
 
-# Landed files are applied in this many steps by the refresh job.
-REFRESH_STEPS = 4
+# Landed files that the refresh job applies at a time.
+REFRESH_FILES = 200
 
 
 def incremental_fact_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply every landed export file, in landing order, in a few steps; the
+    """Apply every landed export file, in landing order, ``REFRESH_FILES`` at a time; the
     result equals the fact table built over the whole export."""
     from orderlens.plans import incremental
     raw = raw_orders(spark, source_dir)
-    n_files = raw.select("export_file").distinct().count()
-    per_step = max(1, -(-n_files // REFRESH_STEPS))
-    return incremental.refresh(spark, raw, scratch_path(spark, "refresh"), per_step)
+    return incremental.refresh(spark, raw, scratch_path(spark, "refresh"), REFRESH_FILES)
 
 
 def write_report_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -315,11 +313,6 @@ def write_report_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- analysis
 
 
-def _analysis(spark, source_dir) -> A.AnalysisResult:
-    return A.analyze(fact(spark, source_dir), AnalysisConfig(), reason_actions(spark, source_dir),
-                     check=False)
-
-
 def analyze_job(spark: SparkSession, source_dir: str) -> DataFrame:
     f = fact(spark, source_dir)
     return A.analyze(f, AnalysisConfig(), reason_actions(spark, source_dir)).insights

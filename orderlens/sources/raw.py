@@ -58,7 +58,8 @@ def read_raw_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Headed CSV export files, every column read as text and bound by header name.
 
     Fields may be quoted and hold commas, quotes and line breaks.  A missing path
-    is an error.
+    is an error.  Files without ingestion columns get them: the file's path, a number
+    that rises along the file, and no landing time.
     """
     reader = (
         spark.read.option("header", True)
@@ -81,7 +82,9 @@ def read_raw_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
             casts.append(F.to_timestamp(F.col(name)).alias(name))
         else:
             casts.append(F.col(name).cast("string").alias(name))
-    return df.select(casts)
+    origin = {"export_file": F.col("_metadata.file_path"), "line_no": F.monotonically_increasing_id(),
+              "ingested_at": F.lit(None).cast("timestamp")}
+    return df.select(casts + [value.alias(name) for name, value in origin.items() if name not in df.columns])
 
 
 def schema_findings(df: DataFrame, required: Iterable[str] = REQUIRED_RAW_COLUMNS,

@@ -15,7 +15,8 @@ and, per micro-batch:
   folder named after the batch id, so a batch re-run after a failure replaces
   its own output instead of adding to it.
 
-A second query maintains daily totals from the order table.
+The batch's daily totals go there too, and are summed when they are read, so a
+batch that runs again replaces its own share and nothing counts twice.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 from orderlens.functions import exprs as X
 from orderlens.operators.cleaning import unrecoverable
 from orderlens.schema import RAW_TEXT_SCHEMA, TYPED_SCHEMA
+from orderlens.session import read_if_present
 from orderlens.sources.raw import type_orders
 
 POSITION = ["ingested_at", "export_file", "line_no"]
@@ -62,10 +64,6 @@ class StreamPaths:
     def ingest_checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/ingest"
 
-    @property
-    def daily_checkpoint(self) -> str:
-        return f"{self.root}/_checkpoints/daily_sales"
-
 
 def landed_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
     """Export files in ``landing_dir`` as a stream of raw text rows, oldest first."""
@@ -152,14 +150,17 @@ def file_quality(marked: DataFrame) -> DataFrame:
 
 def _write_batch(paths: StreamPaths):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = resolve_batch(batch).persist()
+        incoming = batch.persist()
+        batch = resolve_batch(incoming).persist()
         part = f"batch_id={batch_id}"
-        batch.where(F.col("reason").isNull()).select(*ORDER_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{paths.orders}/{part}")
+        accepted = batch.where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
+        accepted.write.mode("overwrite").parquet(f"{paths.orders}/{part}")
         batch.where(F.col("reason").isNotNull()).select(*ORDER_COLUMNS, "reason") \
             .write.mode("overwrite").parquet(f"{paths.quarantine}/{part}")
         file_quality(batch).write.mode("overwrite").parquet(f"{paths.file_quality}/{part}")
+        daily_shares(accepted).write.mode("overwrite").parquet(f"{paths.daily_sales}/{part}")
         batch.unpersist()
+        incoming.unpersist()
     return write
 
 
@@ -178,11 +179,7 @@ def start_ingest(spark: SparkSession, landing_dir: str, paths: StreamPaths,
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A batch-id partitioned stream output, without the batch id."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except Exception:  # no batch written yet
-        return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+    return read_if_present(spark, path, schema).select(*schema.fieldNames())
 
 
 ORDER_TABLE_SCHEMA = T.StructType(list(TYPED_SCHEMA.fields) + [
@@ -214,19 +211,13 @@ def file_quality_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # ----------------------------------------------------------------- daily sales
 
-DAILY_SCHEMA = T.StructType([
-    T.StructField("order_date", T.DateType()),
-    T.StructField("orders", T.LongType()),
-    T.StructField("units", T.LongType()),
-    T.StructField("gross_revenue", T.DoubleType()),
-    T.StructField("returned_orders", T.LongType()),
-    T.StructField("net_revenue", T.DoubleType()),
-])
+DAILY_SHARE_SCHEMA = T.StructType([T.StructField("order_date", T.DateType())] + [
+    T.StructField(c, T.LongType()) for c in ("orders", "units", "gross_cents", "returned_orders", "net_cents")])
 
 
-def daily_totals(orders: DataFrame) -> DataFrame:
-    """Per order day: orders, units and revenue (cents, exact) of accepted orders
-    with a valid price; a late row counts in its own order day."""
+def daily_shares(orders: DataFrame) -> DataFrame:
+    """Per order day: orders, units and revenue in cents of accepted orders with a
+    valid price; a late row counts in its own order day."""
     q = F.abs(F.col("quantity")).try_cast("long")
     d = F.least(F.greatest(F.coalesce(F.col("discount_pct"), F.lit(0.0)), F.lit(0.0)), F.lit(100.0))
     gross_cents = F.rint(q.cast("double") * F.col("unit_price") * (F.lit(1.0) - d / 100.0) * 100.0) \
@@ -235,35 +226,15 @@ def daily_totals(orders: DataFrame) -> DataFrame:
     return priced.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(q).alias("units"),
-        F.sum(gross_cents).alias("_gross"),
+        F.sum(gross_cents).alias("gross_cents"),
         X.count_if(F.col("returned")).alias("returned_orders"),
-        F.sum(F.when(~F.col("returned"), gross_cents).otherwise(0)).alias("_net"),
-    ).select(
-        "order_date", "orders", F.col("units").cast("long"),
-        X.dollars("_gross").alias("gross_revenue"), "returned_orders",
-        X.dollars("_net").alias("net_revenue"),
-    )
-
-
-def start_daily_sales(spark: SparkSession, paths: StreamPaths, available_now: bool = True):
-    """Maintain daily totals from the order table as new batches land in it.
-
-    The state is one row per order day (bounded by the calendar); every trigger
-    rewrites the small daily table whole, so a re-run batch cannot double count.
-    """
-    stream = spark.readStream.schema(ORDER_TABLE_SCHEMA).parquet(paths.orders)
-    totals = daily_totals(stream)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(paths.daily_sales)
-
-    writer = (
-        totals.writeStream.outputMode("complete").foreachBatch(write)
-        .option("checkpointLocation", paths.daily_checkpoint)
+        F.sum(F.when(~F.col("returned"), gross_cents).otherwise(0)).alias("net_cents"),
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
 
 
 def daily_sales_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_table(spark, paths.daily_sales, DAILY_SCHEMA)
+    """Daily totals over every batch written so far."""
+    total = {c: F.sum(c).alias(c) for c in DAILY_SHARE_SCHEMA.fieldNames()[1:]}
+    return read_table(spark, paths.daily_sales, DAILY_SHARE_SCHEMA).groupBy("order_date").agg(*total.values()).select(
+        "order_date", "orders", "units", X.dollars("gross_cents").alias("gross_revenue"), "returned_orders",
+        X.dollars("net_cents").alias("net_revenue"))
