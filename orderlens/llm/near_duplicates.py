@@ -21,13 +21,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
 from orderlens.llm.sketches import estimate_jaccard, registers_of, shingle_set
 from orderlens.session import bounded_broadcast, scratch_path, stage
 
+# Numbers of 64 cells each that hold the parities of a shingle set.
+PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
@@ -155,7 +158,14 @@ def _split_groups(members: DataFrame, key: str) -> DataFrame:
     return members.join(largest.where("components > 1").drop("components"), key)
 
 
-def _straggler_pairs(members: DataFrame, sketches: DataFrame, docs: DataFrame, found: DataFrame, met: DataFrame,
+def _parities(shingle: str) -> Column:
+    """Whether an odd number of a set's shingles falls in each cell, 64 cells a number."""
+    cell = f"shiftleft(1L, cast(pmod(shiftright({shingle}, 32), 64) as int))"
+    return F.array(*[F.expr(f"bit_xor(if(pmod({shingle}, {PARITY_WORDS}) = {i}, {cell}, 0L))")
+                     for i in range(PARITY_WORDS)])
+
+
+def _straggler_pairs(members: DataFrame, docs: DataFrame, found: DataFrame, met: DataFrame,
                      settings: NearDuplicateSettings, work: str) -> DataFrame:
     """Every pair that may be similar among documents whose bucket is still split, but for those ``met``.
 
@@ -163,26 +173,37 @@ def _straggler_pairs(members: DataFrame, sketches: DataFrame, docs: DataFrame, f
     the first of each, as many as a set may lack and one more.  With the rarest first,
     texts that only have a common passage don't meet.  Of two components one isn't the
     largest with a shingle, so only documents outside the largest look for partners.
+
+    Two tests then drop pairs that can't be similar enough, and never others.  Behind the
+    first common shingle, each set needs room for the rest of the common ones.  And the
+    cells in which the sets' parities differ are at most the shingles that one set lacks.
     """
     labelled = members.where(F.col("size") > settings.centres + 1).join(
         found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = stage(_split_groups(labelled, "bucket").select("doc_id", "component").distinct()
-                  .join(sketches.select("doc_id", "n_shingles"), "doc_id"), f"{work}/split")
+    split = stage(_split_groups(labelled, "bucket").select("doc_id", "component").distinct(), f"{work}/split")
     shingles = stage(docs.join(bounded_broadcast(split.select("doc_id")), "doc_id", "left_semi").mapInPandas(
-        _single_shingles(settings.shingle_words), "doc_id long, shingle long"), f"{work}/shingles")
+        _single_shingles(settings.shingle_words), "doc_id long, shingle long").distinct(), f"{work}/shingles")
+    sets = split.join(shingles.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_shingles"), _parities("shingle").alias("parities")), "doc_id")
     rarest = Window.partitionBy("doc_id").orderBy("n", "shingle")
     first = shingles.join(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shingle", "left") \
-        .withColumn("n", F.coalesce("n", F.lit(1))).withColumn("place", F.dense_rank().over(rarest)) \
-        .join(split, "doc_id").where(F.col("n") > 1) \
-        .where(100 * (F.col("place") - 1) <= (100 - settings.percent) * F.col("n_shingles"))
-    first = stage(_split_groups(first.select("shingle", "doc_id", "component", "n_shingles"), "shingle"), f"{work}/first-shingles")
+        .withColumn("n", F.coalesce("n", F.lit(1))).withColumn("place", F.row_number().over(rarest)) \
+        .join(sets, "doc_id").where(F.col("n") > 1) \
+        .where(100 * (F.col("place") - 1) <= (100 - settings.percent) * F.col("n_shingles")).drop("n")
+    first = stage(_split_groups(first, "shingle"), f"{work}/first-shingles")
     side = lambda x: first.select("shingle", F.col("doc_id").alias(x), F.col("component").alias(f"in_{x}"),
-                                  F.col("n_shingles").alias(f"size_{x}"), F.col("largest").alias(f"largest_{x}"))
-    alike = 100 * F.least("size_x", "size_y") >= settings.percent * F.greatest("size_x", "size_y")
+                                  F.col("n_shingles").alias(f"size_{x}"), F.col("largest").alias(f"largest_{x}"),
+                                  F.col("place").alias(f"place_{x}"), F.col("parities").alias(f"parities_{x}"))
+    both = F.col("size_x") + F.col("size_y")
+    room = 1 + F.least(F.col("size_x") - F.col("place_x"), F.col("size_y") - F.col("place_y"))
+    differing = sum((F.bit_count(F.col("parities_x")[i].bitwiseXOR(F.col("parities_y")[i]))
+                     for i in range(PARITY_WORDS)), F.lit(0))
+    alike = ((100 + settings.percent) * room >= settings.percent * both) \
+        & ((100 + settings.percent) * differing <= (100 - settings.percent) * both)
     once = (F.col("in_y") == F.col("largest_y")) | (F.col("x") < F.col("y"))
     pairs = side("x").where("in_x != largest_x").join(side("y"), "shingle").where(
-        (F.col("in_x") != F.col("in_y")) & alike & once)
+        (F.col("in_x") != F.col("in_y")) & once & alike)
     return stage(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
                  .join(met, ["a", "b"], "left_anti"), f"{work}/stragglers")
 
@@ -218,7 +239,7 @@ def near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDupli
     more = _links(apart, sketches, docs, settings, f"{work}/more")
     if not more.isEmpty():
         found = stage(connected_components(found.union(more), f"{work}/more"), f"{work}/more/components")
-    stragglers = _straggler_pairs(members, sketches, docs, found, pairs, settings, work)
+    stragglers = _straggler_pairs(members, docs, found, pairs, settings, work)
     if not stragglers.isEmpty():
         last = _links(stragglers, sketches, docs, settings, f"{work}/last")
         found = connected_components(found.union(last), f"{work}/last")
