@@ -8,11 +8,12 @@ from pyspark.sql import types as T
 
 from orderlens.schema import TYPED_SCHEMA
 
+# A made-up kettle sale.
 DEFAULTS = {
-    "order_id": "O1", "order_date": dt.date(2024, 1, 5), "customer_id": "C1",
-    "customer_region": "North", "product_id": "P1", "product_name": "Widget",
-    "category": "Electronics", "quantity": 1.0, "unit_price": 100.0, "unit_cost": 60.0,
-    "discount_pct": 0.0, "returned": False, "return_reason": None,
+    "order_id": "O1", "customer_id": "C1", "customer_region": "Lakes", "order_date": dt.date(2024, 3, 14),
+    "product_id": "K7", "product_name": "Kettle", "category": "Kitchen",
+    "quantity": 1.0, "unit_price": 40.0, "unit_cost": 25.0, "discount_pct": 0.0,
+    "returned": False, "return_reason": None,
 }
 
 POSITIONED = T.StructType(list(TYPED_SCHEMA.fields) + [
