@@ -119,6 +119,15 @@ def test_lines_of_many_sites_stay_in_one_document_only(spark):
     assert [got[i].text for i in (12, 13, 14)] == texts[12:]  # a text that is all boilerplate is left alone
 
 
+def test_lines_of_many_sites_go_even_if_most_of_a_text(spark):
+    sites = [f"site{i}" for i in range(12)]
+    passage = prose(99, 60)
+    texts = [f"{passage}\nOwn {i}" for i in range(12)] + [f"{prose(98, 9)}\n{prose(97, 9)}"] * 12
+    got = {r.doc_id: r.text for r in remove_boilerplate(docs(spark, texts, sites), LineRules(min_sites=10)).collect()}
+    assert [got[i] for i in range(12)] == [texts[0], *[f"Own {i}" for i in range(1, 12)]]
+    assert [got[i] for i in range(12, 24)] == texts[12:]  # whole copies
+
+
 def test_archives_round_trip_with_segments_and_revisits(spark):
     html = ["<p>long é</p>" * 60, None, "", "WARC/1.1\r\n\r\nnot a record", "short", "short", "<p>long é</p>" * 60]
     pages = spark.createDataFrame([(i, f"http://h/{i}\r\nX: y" if i else None, h) for i, h in enumerate(html)],
