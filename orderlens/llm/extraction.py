@@ -1,7 +1,7 @@
 """Main text of web pages, from the part of the page that its host's pages agree on.
 
-Each page scores its containers and votes for the best; votes for tag-class paths add up
-per host.  The text then comes from the container at the host's winning path, which a
+Each page scores its containers and votes for the whole text around the best; votes for
+tag-class paths add up per host.  The text then comes from the container at the host's winning path, which a
 page with little text of its own would often miss.
 """
 
@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.markup import container_scores, main_text, page_blocks
+from orderlens.llm.markup import best_container, main_text, page_blocks
 from orderlens.llm.url_filter import url_host
 from orderlens.session import bounded_broadcast, scratch_path, stage
 
@@ -22,10 +22,9 @@ def _votes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         votes = []
         for host, html in zip(batch["host"], batch["html"], strict=True):
-            scores = container_scores(page_blocks(html))
-            if scores:
-                best = max(scores, key=lambda path: (scores[path], path))
-                votes.append((host, best, scores[best]))
+            best = best_container(page_blocks(html))
+            if best:
+                votes.append((host, *best))
         yield pd.DataFrame(votes, columns=["host", "path", "score"])
 
 

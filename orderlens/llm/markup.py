@@ -28,6 +28,8 @@ FURNITURE = frozenset(
     "promoted related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog form navigation search".split())
+# The share of a page's text outside links that counts as nearly all of it.
+NEARLY_ALL = 0.9
 
 
 @dataclass
@@ -147,23 +149,57 @@ def page_blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
+def _unlinked(block: Block) -> int:
+    return max(len(block.text) - 2 * block.linked, 0)
+
+
 def container_scores(blocks: list[Block]) -> dict[str, float]:
     """For each container path the characters outside links of its own blocks, and half of
     those of the containers right inside it."""
     scores: dict[str, float] = {}
     for block in blocks:
-        worth = max(len(block.text) - 2 * block.linked, 0)
+        worth = _unlinked(block)
         for (_, path), share in zip(reversed(block.containers), (1.0, 0.5), strict=False):
             scores[path] = scores.get(path, 0.0) + share * worth
     return scores
 
 
+def whole_container(blocks: list[Block], part: str) -> str:
+    """The path of the whole text that the container at ``part`` belongs to.
+
+    That is the outermost article around it, or else the main element.  Pages with neither
+    have it in the nearest container with nearly all text outside links, or in the outermost
+    one around that with such text of its own, like a title above the sections.  The body is
+    taken only if no container inside it has nearly all text.
+    """
+    steps = part.split(">")
+    around = [">".join(steps[:n]) for n in range(len(steps), 1, -1)]
+    tags = [step.split(".")[0] for step in reversed(steps[1:])]
+    for root in ("article", "main"):
+        if root in tags:
+            return around[len(tags) - 1 - tags[::-1].index(root)]
+    total = sum(map(_unlinked, blocks))
+    held = lambda path: sum(_unlinked(b) for b in blocks if any(p == path for _, p in b.containers))
+    at = next((i for i, path in enumerate(around) if held(path) >= NEARLY_ALL * total), 0)
+    own = {b.containers[-1][1] for b in blocks if b.containers and _unlinked(b)}
+    titled = [i for i in range(at, len(around)) if tags[i] not in ("body", "html") and around[i] in own]
+    return around[max([at, *titled])]
+
+
+def best_container(blocks: list[Block]) -> tuple[str, float] | None:
+    """The path of a page's main text and the score that led to it, or None without containers."""
+    scores = container_scores(blocks)
+    if not scores:
+        return None
+    best = max(scores, key=lambda path: (scores[path], path))
+    return whole_container(blocks, best), scores[best]
+
+
 def main_text(blocks: list[Block], path: str | None) -> str:
     """The blocks inside the containers with ``path``, two line ends between them.  Pages
     without such a container use their own best one; text outside all containers is its own."""
     inside = [b for b in blocks if any(p == path for _, p in b.containers)]
     if not inside and blocks:
-        scores = container_scores(blocks)
-        best = max(scores, key=lambda p: (scores[p], p), default=None)
-        inside = [b for b in blocks if best is None or any(p == best for _, p in b.containers)]
+        best = best_container(blocks)
+        inside = [b for b in blocks if best is None or any(p == best[0] for _, p in b.containers)]
     return "\n\n".join(b.text for b in inside)

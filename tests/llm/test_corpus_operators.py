@@ -159,6 +159,20 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert (got[5], got[6], got[7]) == ("", "", "plain < text")
 
 
+@pytest.mark.parametrize("outer", ["article", "main", 'div class="post"'])
+def test_main_text_of_a_page_in_sections_is_whole(spark, outer):
+    parts = ["<section><h2>Part</h2><p>{0}</p></section>", '<div class="part"><div class="text"><p>{0}</p></div></div>']
+    rows, want = [], []
+    for i in range(10):
+        part, n = parts[i // 5], 1 if i % 5 == 0 else 6  # one page of each host has a single short section
+        texts = [prose(10 * i + k, 4 if n == 1 else 80) for k in range(n)]
+        rows.append((i, f"http://h{i // 5}/", f"<body><div><a href=/>Home</a></div><{outer}><h1>Title {i}</h1><p>Intro</p>"
+                     f"{''.join(map(part.format, texts))}</{outer.split()[0]}><div><a href=/>Next</a></div></body>"))
+        want.append("\n\n".join([f"Title {i}", "Intro", *[f"Part\n\n{t}" if i < 5 else t for t in texts]]))
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(10)] == want
+
+
 def test_license_wording_is_matched_whatever_its_dress(spark):
     known = spark.createDataFrame([("X", "Copyright (c) 1999 A\nYou may copy this licence, freely."), ("N", "...")],
                                   "license_id string, text string")
