@@ -3,7 +3,8 @@
 Trust starts at hosts that the rules allow throughout and follows links forward, as a
 site worth reading rarely links to bad ones.  Distrust starts at hosts blocked
 throughout and follows links backward.  Both are personalised PageRanks over the
-weighted edges between hosts.
+weighted edges between hosts.  Every listed host starts with a rank of 1, however many
+there are, so hosts that no link connects have no say in each other's verdicts.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
 def host_ranks(edges: DataFrame, seeds: DataFrame, settings: PropagationSettings, work: str) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` of all hosts that either reaches.
 
-    ``seeds`` has ``host``, ``kind`` (trust or distrust) and ``seed``.  Edges are laid out
+    ``seeds`` has ``host`` and ``kind`` (trust or distrust).  Edges are laid out
     once for each kind, those of distrust reversed, so one pass moves both.
     """
     both = edges.select(F.lit("trust").alias("kind"), "src", "dst", "weight").union(
@@ -80,9 +81,9 @@ def host_ranks(edges: DataFrame, seeds: DataFrame, settings: PropagationSettings
     total = both.groupBy("kind", "src").agg(F.sum("weight").alias("total"))
     moves = stage(both.join(total, ["kind", "src"]).select(
         "kind", F.col("src").alias("host"), "dst", (F.col("weight") / F.col("total")).alias("part")), f"{work}/moves")
-    ranks = seeds.withColumnRenamed("seed", "rank")
+    ranks = seeds.select("host", "kind", F.lit(1.0).alias("rank"))
     if not moves.isEmpty():
-        start = seeds.select("host", "kind", ((1 - settings.damping) * F.col("seed")).alias("rank"))
+        start = seeds.select("host", "kind", F.lit(1 - settings.damping).alias("rank"))
         for step in range(settings.steps):
             passed = moves.join(ranks, ["kind", "host"]).select(
                 F.col("dst").alias("host"), "kind", (settings.damping * F.col("rank") * F.col("part")).alias("rank"))
@@ -109,9 +110,6 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule],
     seeds = hosts.where("allowed = 1 or blocked = 1").select(
         "host", F.when(F.col("allowed") == 1, "trust").otherwise("distrust").alias("kind"))
     seeds = stage(seeds, f"{work}/seeds")
-    size = seeds.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
-    seeds = stage(seeds.join(F.broadcast(size), "kind").select("host", "kind", (1 / F.col("n")).alias("seed")),
-                  f"{work}/weights")
     ranks = bounded_broadcast(stage(host_ranks(host_edges(pages), seeds, settings, work), f"{work}/hosts"))
     bad = (F.col("distrust") > settings.least) & (F.col("distrust") > settings.ratio * F.col("trust"))
     return judged.join(ranks, "host", "left").select(

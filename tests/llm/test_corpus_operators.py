@@ -195,6 +195,22 @@ def test_urls_follow_rules_then_links(spark):
                    4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("notgood.com", "/", None, "allow")}
 
 
+def test_unrelated_listed_hosts_change_no_verdict(spark):
+    rows = [(0, "http://far.org/", "<a href=http://near.org/>"), (1, "http://near.org/", "<a href=http://bad.net/>"),
+            (2, "http://bad.net/", ""), (3, "http://good.com/", "<a href=http://both.org/>"),
+            (4, "http://both.org/", "<a href=http://bad.net/><a href=http://h1.org/>")]
+    more = {kind: spark.range(10, 20_010).selectExpr("id page_id", f"concat('http://x', id, '.{kind}/') url", "'' html")
+            for kind in ("net", "com")}
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = [UrlRule("allow", "com"), UrlRule("block", "net")]
+    few, blocked, allowed = ({r.page_id: (r.verdict, r.trust, r.distrust) for r in filter_urls(p, rules).where("page_id < 10").collect()}
+                             for p in (pages, pages.union(more["net"]), pages.union(more["com"])))
+    assert few[0][0] == few[1][0] == "block"
+    for other in (blocked, allowed):
+        assert {i: v[0] for i, v in other.items()} == {i: v[0] for i, v in few.items()}
+        assert all(other[i][1:] == pytest.approx(few[i][1:]) for i in few)
+
+
 def test_classifier_learns_held_out_labels(spark):
     texts = [prose(i, 60) + (" vile rotten" if i % 5 == 0 else "") for i in range(400)]
     texts = ["## ".join(t.split()) if i % 4 == 1 else t for i, t in enumerate(texts)]
