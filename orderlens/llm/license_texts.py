@@ -1,9 +1,19 @@
-"""Short licence texts and the notices that point to longer ones, by SPDX identifier."""
+"""Licence texts and the notices that point to them, by SPDX identifier.
+
+Long texts are files in ``full_licenses``, named by identifier.
+"""
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
+# What stands before and after the terms; copies differ there in addresses, or leave it out.
+BEFORE_TERMS = r"(?s)^.*?changing it is not allowed\."
+AFTER_TERMS = r"(?s)(END OF TERMS AND CONDITIONS|ADDENDUM: How to use this License).*$"
+
 AS_IS = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
     "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
@@ -23,6 +33,23 @@ MIT_GRANT = (
     "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
     "conditions: The above copyright notice and this permission notice shall be included in all copies or "
     "substantial portions of the Software.")
+BSD_TWO = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution.")
+BSD_THIRD = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+BSD_AS_IS = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
 
 TEXTS = [
     ("MIT", f"MIT License\n{MIT_GRANT}\n{AS_IS}"),
@@ -34,8 +61,14 @@ TEXTS = [
             f"copies.\n{AUTHOR_DISCLAIMS}"),
     ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
              f"hereby granted.\n{AUTHOR_DISCLAIMS}"),
+    *[(name, f"{title}{terms}\n{BSD_AS_IS}") for name, terms in (
+        ("BSD-2-Clause", BSD_TWO), ("BSD-3-Clause", f"{BSD_TWO}\n{BSD_THIRD}"),
+        # Many copies have no numbers before the conditions.
+        ("BSD-2-Clause", re.sub(r"(?m)^\d\. ", "", BSD_TWO)),
+        ("BSD-3-Clause", re.sub(r"(?m)^\d\. ", "", f"{BSD_TWO}\n{BSD_THIRD}")),
+    ) for title in ("", f"BSD {name[4]}-Clause License\n")],
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
                    "writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT "
@@ -52,5 +85,10 @@ TEXTS = [
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The texts above as ``license_id`` and ``text``."""
-    return spark.createDataFrame(TEXTS, "license_id string, text string")
+    """All known texts as ``license_id`` and ``text``, the long ones also as their terms alone."""
+    known = list(TEXTS)
+    for file in files("orderlens.llm").joinpath("full_licenses").iterdir():
+        text = file.read_text(encoding="utf-8")
+        terms = re.sub(AFTER_TERMS, "", re.sub(BEFORE_TERMS, "", text))
+        known += [(file.name.removesuffix(".txt"), part) for part in (text, terms)]
+    return spark.createDataFrame(known, "license_id string, text string")

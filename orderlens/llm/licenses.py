@@ -1,4 +1,4 @@
-"""Licence texts in a corpus, found by the digest of their canonical wording."""
+"""Licence texts in a corpus, found by their canonical wording."""
 
 from __future__ import annotations
 
@@ -14,38 +14,58 @@ EQUIVALENTS = {
     r"non commercial": "noncommercial", r"merchantibility": "merchantability", r"wilful": "willful",
     r"organi[sz]ation": "organization", r"https? ": "http ", r"\bversion (?=\d)": "v",
 }
-COPYRIGHT_LINE = r"^[^\p{L}\p{N}©]*(copyright\s*(\(c\)|©|\d)|\(c\)\s|©|all rights reserved[^\p{L}]*$)"
+# "(c)" before a small letter or "You" numbers a clause.
+COPYRIGHT_LINE = (r"^[^\p{L}\p{N}©]*((?i:copyright\s*(\(c\)|©|\d))|\([cC]\)\s++(?!You\b|\p{Ll})|©|"
+                  r"(?i:all rights reserved)[^\p{L}]*$)")
 
 
-def canonical_line(line: Column) -> Column:
-    """``line`` in lower case, with single spaces for punctuation and white space, and one
-    spelling for equivalent words.  Copyright lines become empty."""
-    out = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def _plain_lines(text: Column) -> Column:
+    """The lines of ``text`` in lower case, with single spaces for punctuation and white
+    space, without copyright lines and those without words."""
+    plain = lambda line: F.when(line.rlike(COPYRIGHT_LINE), F.lit("")).otherwise(
+        F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")))
+    return F.array_remove(F.transform(F.split(F.coalesce(text, F.lit("")), LINE_BREAK), plain), "")
+
+
+def _respelled(text: Column) -> Column:
+    """``text`` with one spelling for equivalent words."""
     for spelling, word in EQUIVALENTS.items():
-        out = F.regexp_replace(out, spelling, word)
-    return F.when(F.lower(line).rlike(COPYRIGHT_LINE), F.lit("")).otherwise(out)
+        text = F.regexp_replace(text, spelling, word)
+    return text
+
+
+def _digests(lines: Column) -> Column:
+    """The digest of the whole text first, then those of its single lines."""
+    return F.when(F.size(lines) > 0, F.concat(
+        F.array(F.sha2(_respelled(F.array_join(lines, " ")), 256)),
+        F.transform(lines, lambda line: F.sha2(_respelled(line), 256))))
 
 
-def _digests(text: Column) -> Column:
-    """The digest of the whole canonical text first, then those of its single lines."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), LINE_BREAK), canonical_line)
-    return bind(F.array_remove(lines, ""), lambda kept: F.when(F.size(kept) > 0, F.concat(
-        F.array(F.sha2(F.array_join(kept, " "), 256)), F.transform(kept, lambda line: F.sha2(line, 256)))))
+def _running(lines: Column) -> Column:
+    """The whole text on one line, a space at both ends, so that only whole words match."""
+    return F.concat(F.lit(" "), _respelled(F.array_join(lines, " ")), F.lit(" "))
 
 
 def license_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
     """One row per document: ``licenses`` (sorted ids of the known texts found) and
     ``whole_text`` (whether the document is nothing but a known text).
 
-    ``known`` has ``license_id`` and ``text``.  A known text matches a whole document or a
-    whole line of one, whatever its case, punctuation, copyright lines and spelling.
-    Needs ``doc_id`` and ``text``; null and empty texts match nothing, nor do known
-    texts without words.  Rows that repeat a ``doc_id`` share their matches.
+    ``known`` has ``license_id`` and ``text``.  A known text of several lines matches
+    wherever its words stand in a row, however the lines are broken; one of a single line
+    matches a whole document or a whole line of one.  Case, punctuation, copyright lines
+    and spelling don't matter.  Needs ``doc_id`` and ``text``; null and empty texts match
+    nothing, nor do known texts without words.  Rows that repeat a ``doc_id`` share their
+    matches.
     """
-    digests = bounded_broadcast(known.select("license_id", _digests(F.col("text"))[0].alias("digest"))
-                                .where(F.col("digest").isNotNull()).distinct())
-    parts = docs.select("doc_id", F.posexplode(_digests(F.col("text"))).alias("part", "digest"))
-    found = parts.join(digests, "digest").groupBy("doc_id").agg(
+    wording = known.select("license_id", _plain_lines(F.col("text")).alias("lines")).where(F.size("lines") > 0)
+    digests = bounded_broadcast(wording.select("license_id", _digests(F.col("lines"))[0].alias("digest")).distinct())
+    passages = bounded_broadcast(wording.where(F.size("lines") > 1).select(
+        "license_id", _running(F.col("lines")).alias("passage")).distinct())
+    parts = docs.select("doc_id", F.posexplode(bind(_plain_lines(F.col("text")), _digests)).alias("part", "digest"))
+    running = docs.select("doc_id", _running(_plain_lines(F.col("text"))).alias("running"))
+    held = running.join(passages, F.col("running").contains(F.col("passage")))
+    found = parts.join(digests, "digest").select("doc_id", "license_id", "part").union(
+        held.select("doc_id", "license_id", F.lit(1))).groupBy("doc_id").agg(
         F.array_sort(F.collect_set("license_id")).alias("licenses"), (F.min("part") == 0).alias("whole_text"))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),

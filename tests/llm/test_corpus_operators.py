@@ -3,12 +3,14 @@
 import base64
 import hashlib
 import random
+import textwrap
 
 import pytest
 
 from orderlens.llm.classifier import CoTraining, classify_documents
 from orderlens.llm.decontamination import contamination
 from orderlens.llm.extraction import extract_text
+from orderlens.llm.license_texts import known_licenses
 from orderlens.llm.licenses import license_matches
 from orderlens.llm.line_dedup import LineRules, remove_boilerplate
 from orderlens.llm.near_duplicates import NearDuplicateSettings, near_duplicates
@@ -184,6 +186,17 @@ def test_license_wording_is_matched_whatever_its_dress(spark):
     assert all(got[i] == ([], False) for i in range(n))
 
 
+def test_full_license_texts_are_found_also_inside_documents(spark):
+    known = {}
+    for r in known_licenses(spark).collect():
+        known[r.license_id] = max(known.get(r.license_id, ""), r.text, key=len)
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MIT", "MPL-2.0"]
+    commented = ["\n".join(f" * {line}" for line in textwrap.wrap(known[n], 50)) for n in ("MIT", "BSD-2-Clause")]
+    texts = [known[n] for n in names] + [f"/* Parser\n{c}\n */\nint main() {{}}" for c in commented]
+    got = {r.doc_id: (r.licenses, r.whole_text) for r in license_matches(docs(spark, texts), known_licenses(spark)).collect()}
+    assert [got[i] for i in range(len(texts))] == [([n], True) for n in names] + [(["MIT"], False), (["BSD-2-Clause"], False)]
+
+
 def test_urls_follow_rules_then_links(spark):
     rows = [(0, "HTTP://Good.com/a?b", '<a href="//mid.org/x">'), (1, "http://mid.org", ""), (2, "http://spam.org/z#/q", "<a href=http://bad.net/>"),
             (3, "http://bad.net/1", None), (4, None, None), (5, "no scheme", ""), (6, "http://notgood.com/", "")]
