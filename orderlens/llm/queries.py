@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from orderlens.llm.classifier import classify_documents
 from orderlens.llm.decontamination import contamination
 from orderlens.llm.extraction import extract_text
+from orderlens.llm.infilling import infilled_texts, restored
 from orderlens.llm.license_texts import known_licenses
 from orderlens.llm.licenses import license_matches
 from orderlens.llm.line_dedup import remove_boilerplate
 from orderlens.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.quality import judge_quality
+from orderlens.llm.sharding import even_shards, shard_of, sharded_documents, with_new_region
 from orderlens.llm.url_filter import UrlRule, filter_urls
 from orderlens.llm.warc import archive_index, read_archives, write_archives
 from orderlens.session import scratch_path
@@ -92,3 +94,19 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the URL rules, or else the links between hosts, allow each page."""
     return filter_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the new text and
+    of the text restored from it."""
+    texts = infilled_texts(_table(spark, folder, "documents"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document among 16, its place there, and its shard once there is one more."""
+    shards = even_shards(16)
+    return sharded_documents(_table(spark, folder, "documents"), shards).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+        shard_of(F.col("doc_id"), with_new_region(shards)).alias("grown_shard"))
