@@ -22,9 +22,9 @@ def _votes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         votes = []
         for host, html in zip(batch["host"], batch["html"], strict=True):
-            best = best_container(page_blocks(html))
-            if best:
-                votes.append((host, *best))
+            page = page_blocks(html)
+            if best := best_container(page):
+                votes.append((host, page.path_text(best[0]), best[1]))
         yield pd.DataFrame(votes, columns=["host", "path", "score"])
 
 

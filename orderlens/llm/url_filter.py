@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.text import ascii_lower
 from orderlens.session import bounded_broadcast, scratch_path, stage
 
-LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
+# A tag ends where the next begins, so an open one isn't searched through the rest of the page.
+LINK = r"""(?i)<a\s[^<>]*?href\s*+=\s*+["']?\s*+((?:[a-z][a-z0-9+.-]*+:)?//[^"'\s<>]++)"""
 
 
 @dataclass(frozen=True)
@@ -32,13 +33,18 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class PropagationSettings:
-    """``damping`` is the share of rank passed on along links, over ``steps`` steps.  A host
-    is blocked if its distrust is over ``ratio`` times its trust and over ``least``."""
+    """``damping`` is the share of rank passed on along links.  Ranks are passed on until what a step
+    still adds to any host is at most ``settled``.  A host is blocked if its distrust is over
+    ``ratio`` times its trust and over ``least``."""
 
     damping: float = 0.85
-    steps: int = 8
+    settled: float = 1e-6
     ratio: float = 1.0
-    least: float = 1e-9
+    least: float = 1e-5
+
+    def __post_init__(self) -> None:
+        if not (0 < self.damping < 1 and 0 < self.settled <= self.least):
+            raise ValueError("need 0 < damping < 1 and 0 < settled <= least")
 
 
 def url_host(url: Column) -> Column:
@@ -81,14 +87,14 @@ def host_ranks(edges: DataFrame, seeds: DataFrame, settings: PropagationSettings
     total = both.groupBy("kind", "src").agg(F.sum("weight").alias("total"))
     moves = stage(both.join(total, ["kind", "src"]).select(
         "kind", F.col("src").alias("host"), "dst", (F.col("weight") / F.col("total")).alias("part")), f"{work}/moves")
-    ranks = seeds.select("host", "kind", F.lit(1.0).alias("rank"))
-    if not moves.isEmpty():
-        start = seeds.select("host", "kind", F.lit(1 - settings.damping).alias("rank"))
-        for step in range(settings.steps):
-            passed = moves.join(ranks, ["kind", "host"]).select(
-                F.col("dst").alias("host"), "kind", (settings.damping * F.col("rank") * F.col("part")).alias("rank"))
-            ranks = stage(start.union(passed).groupBy("host", "kind").agg(F.sum("rank").alias("rank")),
-                          f"{work}/ranks-{step}")
+    # What each seed gives reaches other hosts in waves, each at most ``damping`` times the one before.
+    wave = ranks = seeds.select("host", "kind", F.lit(1 - settings.damping).alias("rank"))
+    step = 0
+    while not moves.isEmpty() and not wave.where(F.col("rank") > settings.settled).isEmpty():
+        wave = stage(moves.join(wave, ["kind", "host"]).groupBy(F.col("dst").alias("host"), "kind").agg(
+            F.sum(settings.damping * F.col("rank") * F.col("part")).alias("rank")), f"{work}/wave-{step}")
+        ranks = stage(ranks.union(wave).groupBy("host", "kind").agg(F.sum("rank").alias("rank")), f"{work}/ranks-{step}")
+        step += 1
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,15 @@ class ArchiveSettings:
     revisit_from: int = 0
     segment_bytes: int = 64 * 1024
     chunk_bytes: int = 16 * 1024
-    records_per_file: int = 20_000
+    records_per_file: int = 2_000
 
 
-def record_id(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+# Records that a reading task holds at a time; those of ``write_archives`` have a segment's size at most.
+RECORDS_AT_A_TIME = 100
+
+
+def record_id(page_id: int, digest: str) -> str:
+    return f"<urn:page:{page_id}:{digest}>"
 
 
 def _to_records(settings: ArchiveSettings):
@@ -44,15 +49,16 @@ def _to_records(settings: ArchiveSettings):
             out = []
             for page_id, url, html, first in zip(batch["page_id"], batch["url"], batch["html"], batch["first"], strict=True):
                 payload = (html or "").encode("utf-8", "surrogatepass")
-                own = record_id(page_id)
+                digest = payload_digest(payload)
+                own = record_id(page_id, digest)
                 revisit = not pd.isna(first) and int(first) != page_id
                 fields = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", own),
                           ("WARC-Date", settings.date), ("Content-Type", "application/http; msgtype=response"),
-                          ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}")]
+                          ("WARC-Payload-Digest", f"sha1:{digest}")]
                 if url:
                     fields.append(("WARC-Target-URI", url))
                 if revisit:
-                    fields += [("WARC-Profile", SAME_PAYLOAD), ("WARC-Refers-To", record_id(int(first)))]
+                    fields += [("WARC-Profile", SAME_PAYLOAD), ("WARC-Refers-To", record_id(int(first), digest))]
                 block = http_response(None if revisit else payload, settings.chunk_bytes)
                 out += segments(fields, own, block, settings.segment_bytes)
             yield pd.DataFrame({"record": out})
@@ -64,6 +70,7 @@ def write_archives(pages: DataFrame, path: str, settings: ArchiveSettings = Arch
 
     Of pages with equal payloads the smallest ``page_id`` is stored in full and the others
     refer to it.  Needs ``page_id``, ``url`` and ``html``; null html is an empty payload.
+    Repeated rows give equal records.  An empty table gives an archive without records.
     """
     html = F.coalesce("html", F.lit(""))
     digests = pages.select("page_id", F.sha1(html).alias("_digest")).where(F.octet_length(html) >= settings.revisit_from)
@@ -80,23 +87,28 @@ def _fields(fields: dict[str, str]) -> tuple:
             fields.get("warc-refers-to"), (fields.get("warc-payload-digest") or "").removeprefix("sha1:") or None)
 
 
-def _whole(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = ["record_id", "type", "target_uri", "refers_to", "payload_digest", "payload"]
+def _frames(rows: Iterable[tuple], names: list[str]) -> Iterator[pd.DataFrame]:
+    for part in batched(rows, RECORDS_AT_A_TIME):
+        yield pd.DataFrame(part, columns=names)
+
+
+def _records(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[dict[str, str], bytes]]:
     for batch in batches:
         for archive in batch["content"]:
-            yield pd.DataFrame([
-                (*_fields(fields), None if fields["warc-type"] == "revisit" else http_payload(block))
-                for fields, block in read_records(archive) if "warc-segment-number" not in fields], columns=names)
+            yield from read_records(archive)
+
+
+def _whole(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _frames(((*_fields(fields), None if fields["warc-type"] == "revisit" else http_payload(block))
+                    for fields, block in _records(batches) if "warc-segment-number" not in fields),
+                   ["record_id", "type", "target_uri", "refers_to", "payload_digest", "payload"])
 
 
 def _parts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = ["record_id", "type", "target_uri", "refers_to", "payload_digest", "origin", "number", "total", "block"]
-    for batch in batches:
-        for archive in batch["content"]:
-            yield pd.DataFrame([
-                (*_fields(fields), fields.get("warc-segment-origin-id", fields["warc-record-id"]),
-                 int(fields["warc-segment-number"]), int(fields.get("warc-segment-total-length", 0)), block)
-                for fields, block in read_records(archive) if "warc-segment-number" in fields], columns=names)
+    return _frames(((*_fields(fields), fields.get("warc-segment-origin-id", fields["warc-record-id"]),
+                     int(fields["warc-segment-number"]), int(fields.get("warc-segment-total-length", 0)), block)
+                    for fields, block in _records(batches) if "warc-segment-number" in fields),
+                   ["record_id", "type", "target_uri", "refers_to", "payload_digest", "origin", "number", "total", "block"])
 
 
 def _joined(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,17 +128,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``target_uri``, ``refers_to``, ``payload_digest`` and ``payload`` (null for revisits).
 
     Segments are put together in the order of their numbers wherever they lie; a missing
-    one, or a wrong total length, is an error.
+    one, or a wrong total length, is an error.  A record stored several times is returned as often.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
     whole = files.mapInPandas(_whole, f"{FIELDS}, payload binary")
     parts = files.mapInPandas(_parts, f"{FIELDS}, origin string, number int, total long, block binary")
     head = lambda c: F.max(F.when(F.col("number") == 1, F.col(c))).alias(c)
     ordered = F.array_sort(F.collect_list(F.struct("number", "block")))
-    joined = parts.groupBy("origin").agg(
-        *[head(c) for c in ("type", "target_uri", "refers_to", "payload_digest")],
-        F.max("total").alias("total"), ordered.alias("parts"),
-    ).select(F.col("origin").alias("record_id"), "type", "target_uri", "refers_to", "payload_digest", "total",
+    named = ("type", "target_uri", "refers_to", "payload_digest")
+    once = parts.groupBy("origin", "number").agg(
+        *[F.first(c).alias(c) for c in (*named, "total", "block")], F.count(F.lit(1)).alias("copies"))
+    joined = once.groupBy("origin").agg(
+        *map(head, named), F.max("total").alias("total"), F.min("copies").alias("copies"), ordered.alias("parts"),
+    ).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(F.col("origin").alias("record_id"), "type", "target_uri", "refers_to", "payload_digest", "total",
              F.col("parts.number").alias("numbers"), F.col("parts.block").alias("blocks"))
     return whole.union(joined.mapInPandas(_joined, f"{FIELDS}, payload binary")).where("type in ('response', 'revisit')")
 
@@ -135,7 +149,7 @@ def archive_index(records: DataFrame) -> DataFrame:
     """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to`` of
     records that ``write_archives`` wrote.  Digests are taken from the payloads read; those of
     revisits, with their lengths, from the record they refer to."""
-    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+):", 1).cast("long")
     lengths = records.select(
         page("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("_sha1"), F.col("type").alias("record_type"),

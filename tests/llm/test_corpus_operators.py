@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import textwrap
+import time
 
 import pytest
 
@@ -137,7 +138,7 @@ def test_archives_round_trip_with_segments_and_revisits(spark):
     path = scratch_path(spark, "archives")
     write_archives(pages, path, ArchiveSettings(segment_bytes=100, chunk_bytes=33))
     records = read_archives(spark, path)
-    payloads = {r.record_id: r.payload for r in records.where("type = 'response'").collect()}
+    payloads = {r.record_id.split(":")[2]: r.payload for r in records.where("type = 'response'").collect()}
     got = {r.page_id: r for r in archive_index(records).collect()}
     for i, h in enumerate(html):
         raw = (h or "").encode()
@@ -145,7 +146,19 @@ def test_archives_round_trip_with_segments_and_revisits(spark):
         assert (got[i].payload_bytes, got[i].payload_digest, got[i].record_type, got[i].refers_to) == (
             len(raw), base64.b32encode(hashlib.sha1(raw).digest()).decode(),
             "response" if first == i else "revisit", None if first == i else first)
-        assert payloads[f"<urn:page:{first}>"] == raw
+        assert payloads[str(first)] == raw
+
+
+def test_repeated_rows_and_reused_ids_are_archived_each(spark):
+    long, other = "<p>long</p>" * 50, "<p>else</p>" * 50
+    rows = [(1, "http://h/", long, 3), (1, "http://h/", long, 3), (1, "http://h/", other, 3), (2, None, long, 3), (2, None, "s", 3), (2, None, "s", 3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, first int")
+    path = scratch_path(spark, "archives")
+    write_archives(pages, path, ArchiveSettings(segment_bytes=100))
+    got = sorted(tuple(r)[:2] + tuple(r)[3:] for r in archive_index(read_archives(spark, path)).collect())
+    assert got == [(1, 550, "response", None)] * 3 + [(2, 1, "response", None)] * 2 + [(2, 550, "revisit", 1)]
+    write_archives(pages.limit(0), empty := scratch_path(spark, "archives"))
+    assert read_archives(spark, empty).count() == 0
 
 
 def test_main_text_leaves_out_page_furniture(spark):
@@ -161,6 +174,24 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert (got[5], got[6], got[7]) == ("", "", "plain < text")
 
 
+def test_article_text_in_boxes_named_like_furniture_stays(spark):
+    # Class names made up to hold words such as share and comment.
+    kept, lost = ["market-share", "comment-on-policy", "noticeOfWorks", "adoption"], ["social-share", "comments", "topAd", "related-posts", "ad x1"]
+    boxes = "".join(f'<div class="{name}"><p>In {name}.</p></div>' for name in kept + lost)
+    pages = spark.createDataFrame([(1, "http://a.b/", f"<article><h1>T</h1>{boxes}</article>", "t")], "page_id long, url string, html string, text string")
+    assert extract_text(pages).first().text == "\n\n".join(["T", *[f"In {name}." for name in kept]])
+
+
+@pytest.mark.parametrize("odd", ["<div>x", "<b>", "<a ", "<!--", '<a href="', "</", "<ul><li>x", "<i><div><b></i>", "<a href=//x.y "])
+def test_odd_pages_take_seconds(spark, odd):
+    page = "<article><p>Text</p></article>" + odd * (1_000_000 // len(odd))
+    pages = spark.createDataFrame([(1, "http://a.b/", page)], "page_id long, url string, html string")
+    began = time.monotonic()
+    assert extract_text(pages).first().text.startswith("Text")
+    assert filter_urls(pages, []).first().verdict == "allow"
+    assert time.monotonic() - began < 60
+
+
 @pytest.mark.parametrize("outer", ["article", "main", 'div class="post"'])
 def test_main_text_of_a_page_in_sections_is_whole(spark, outer):
     parts = ["<section><h2>Part</h2><p>{0}</p></section>", '<div class="part"><div class="text"><p>{0}</p></div></div>']
