@@ -26,21 +26,27 @@ BYTE_LETTERS = _byte_letters()
 
 class TextEncoder:
     """Encodes texts by a byte-level BPE vocabulary in a ``tokenizers`` JSON file, whose ids
-    follow the order of merges.  Strings of special tokens in a text are ordinary text."""
+    follow the order of merges.  The file's added tokens are found in texts, as ``tokenizers`` does."""
 
     def __init__(self, vocabulary: str):
         file = json.loads(vocabulary)
         split = file.get("pre_tokenizer") or {}
         if split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
             raise ValueError("only byte-level vocabularies without a leading space are supported")
-        special = {token["content"] for token in file.get("added_tokens") or []}
+        added = file.get("added_tokens") or []
+        if any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("only added tokens that match anywhere as they are written are supported")
+        self.special = {token["content"]: token["id"] for token in added}
         letter_bytes = {letter: byte for byte, letter in BYTE_LETTERS.items()}
         ranks = {token.translate(letter_bytes).encode("latin-1"): rank
-                 for token, rank in file["model"]["vocab"].items() if token not in special}
-        self.merges = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+                 for token, rank in file["model"]["vocab"].items() if token not in self.special}
+        self.merges = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
 
     def encode(self, text: str | None) -> bytes:
-        return np.array(self.merges.encode_ordinary(text or ""), "<u4").tobytes()
+        text = text or ""
+        if any(token in text for token in self.special):
+            return np.array(self.merges.encode(text, allowed_special="all"), "<u4").tobytes()
+        return np.array(self.merges.encode_ordinary(text), "<u4").tobytes()
 
 
 @cache
