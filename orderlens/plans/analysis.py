@@ -150,10 +150,12 @@ def slice_predicate(start: dt.date | str | None, end: dt.date | str | None,
 
 
 def slice_orders(fact: DataFrame, start, end, regions: Sequence[str] = (),
-                 categories: Sequence[str] = ()) -> DataFrame:
-    """Fact rows of one dashboard slice; the predicate reaches the Parquet scan, and its
-    month range skips the folders of a table that is split by month."""
+                 categories: Sequence[str] = (), split_by_month: bool = False) -> DataFrame:
+    """Fact rows of one dashboard slice; the predicate reaches the Parquet scan.  For a table that is
+    ``split_by_month`` the date range also skips the folders of other months."""
     part = fact.where(slice_predicate(start, end, regions, categories))
+    if not split_by_month:
+        return part
     month = lambda day: F.date_format(F.lit(day).cast("date"), "yyyy-MM")
     if start is not None:
         part = part.where(F.col("order_year_month") >= month(start))

@@ -19,6 +19,7 @@ Every write replaces what an earlier, possibly interrupted, run left behind.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +48,12 @@ def build_fact(spark: SparkSession, raw: DataFrame, out_dir: str,
                seg_cfg: SegmentConfig | None = None,
                stage_dir: str | None = None,
                partition_by_month: bool = False,
-               deduped: DataFrame | None = None) -> FactBuild:
+               deduped: DataFrame | None = None,
+               extra_columns: Sequence[str] | None = None) -> FactBuild:
     """Clean, verify, enrich and write; returns the written table read back.
 
+    ``extra_columns`` are the columns kept beyond those of the fact table, all if not given.
+
     ``deduped`` may pass an already staged result of the drop and keep-first
     steps over the same ``raw`` (with the same settings), which is then reused.
     """
@@ -61,7 +65,7 @@ def build_fact(spark: SparkSession, raw: DataFrame, out_dir: str,
     if deduped is None:
         deduped = stage(C.dedupe(C.valid_rows(typed), clean_cfg, order_by), f"{stage_dir}/deduped")
     tagged = stage(C.repair_steps(deduped, clean_cfg), f"{stage_dir}/repaired")
-    orders = C.live_orders(tagged)
+    orders = C.live_orders(tagged, extra_columns)
     # Gate, audit and read counts in one job: three one-row aggregations whose
     # shared repair steps run once.
     counts = (C.raw_counts(typed).crossJoin(C.tag_counts(tagged))
@@ -78,3 +82,18 @@ def build_fact(spark: SparkSession, raw: DataFrame, out_dir: str,
     stored = io.read_fact(spark, io.fact_path(out_dir))
     return FactBuild(fact=stored, audit=io.read_audit(spark, io.audit_path(out_dir)),
                      checks=checks, path=out_dir)
+
+
+def build_fact_from_csv(spark: SparkSession, folder: str, out_dir: str,
+                        clean_cfg: CleaningConfig | None = None,
+                        seg_cfg: SegmentConfig | None = None) -> FactBuild:
+    """The fact table from a folder of plain CSV exports, with the load report beside it.
+
+    Of repeated orders the first usable copy counts, by file path and then by line.  The files are
+    parsed once; everything after reads the typed text from the shared work folder.
+    """
+    raw = stage(R.read_csv_exports(spark, folder), scratch_path(spark, "csv-exports"))
+    report = R.load_report(raw)
+    report.coalesce(1).write.mode("overwrite").json(io.load_report_path(out_dir))
+    R.log_load_report(spark.read.schema(report.schema).json(io.load_report_path(out_dir)))
+    return build_fact(spark, raw, out_dir, clean_cfg, seg_cfg, extra_columns=())

@@ -19,14 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import AnalysisConfig, CleaningConfig, SegmentConfig
+from orderlens.operators import catalog_repair
 from orderlens.operators import cleaning as C
 from orderlens.operators import features as Fe
 from orderlens.operators import insights as I
 from orderlens.operators import metrics as M
+from orderlens.operators import monitoring as Mo
 from orderlens.operators import quality as Q
+from orderlens.operators import reconciliation as Re
 from orderlens.operators import rollups as Ro
 from orderlens.operators import sampling as Sa
 from orderlens.plans import analysis as A
+from orderlens.plans import history
 from orderlens.plans.fact_build import FactBuild, build_fact
 from orderlens.schema import SOURCE_ORDER
 from orderlens.session import scratch_path, stage
@@ -99,6 +103,41 @@ def reason_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     return table(spark, source_dir, "reason_actions")
 
 
+# --------------------------------------------------------- checks on the data
+
+
+def region_reassignment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Mo.region_reassignment(deduped_orders(spark, source_dir), table(spark, source_dir, "customer_master"))
+
+
+def return_rate_drift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Mo.return_rate_drift(fact(spark, source_dir))
+
+
+def month_completeness_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Mo.month_completeness(fact(spark, source_dir))
+
+
+def repair_orders_from_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog_repair.repaired_orders(typed_orders(spark, source_dir), table(spark, source_dir, "product_catalog"))
+
+
+def reconcile_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue ledger; an error if it does not end at the fact table's revenue."""
+    repaired = C.repair_steps(Re.with_delivered_values(deduped_orders(spark, source_dir)), CleaningConfig())
+    ledger = stage(Re.revenue_ledger(typed_orders(spark, source_dir), repaired), scratch_path(spark, "ledger"))
+    Re.check_ledger(ledger, fact(spark, source_dir))
+    return ledger.orderBy("position")
+
+
+def explain_revenue_change_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Re.explain_revenue_change(fact(spark, source_dir))
+
+
+def insight_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.insight_history(fact(spark, source_dir))
+
+
 # ------------------------------------------------------------ build and clean
 
 
@@ -108,6 +147,8 @@ def build_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_raw_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed order rows; what could not be read is logged."""
+    R.log_load_report(R.load_report(raw_orders(spark, source_dir)))
     return typed_orders(spark, source_dir)
 
 

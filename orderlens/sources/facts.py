@@ -21,6 +21,10 @@ def audit_path(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/cleaning_audit.json"
 
 
+def load_report_path(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/load_report.json"
+
+
 def canonical_order(df: DataFrame) -> DataFrame:
     """The fact columns present, in canonical order, then extra columns as given."""
     fact = [c for c in FACT_COLUMNS if c in df.columns]

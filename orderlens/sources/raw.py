@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +26,9 @@ from orderlens.schema import (
 
 log = logging.getLogger(__name__)
 
+# Files whose headers are read at the same time.
+HEADERS_AT_A_TIME = 16
+
 FINDINGS_SCHEMA = T.StructType([
     T.StructField("column_name", T.StringType()),
     T.StructField("finding", T.StringType()),
@@ -54,25 +59,28 @@ def read_order_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_raw_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Headed CSV export files, every column read as text and bound by header name.
-
-    Fields may be quoted and hold commas, quotes and line breaks.  A missing path
-    is an error.  Files without ingestion columns get them: the file's path, a number
-    that rises along the file, and no landing time.
-    """
-    reader = (
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Reads headed CSV as text.  Fields may be quoted and hold commas, quotes and line breaks."""
+    return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
         .option("quote", '"')
         .option("mode", "PERMISSIVE")
-        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
-    df = reader.csv(path if isinstance(path, str) else list(path))
+
+
+def read_raw_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Headed CSV export files that share one order of columns, every column read as text.
+
+    A missing path is an error.  Files without ingestion columns get them: the file's path, a number
+    that rises along the file, and no landing time.  :func:`read_csv_exports` takes
+    files whose columns stand in different orders.
+    """
+    df = _csv_reader(spark).option("enforceSchema", False).csv(path if isinstance(path, str) else list(path))
     # Everything stays text; the ingestion columns are restored to their types.
     casts = []
     for name in df.columns:
@@ -82,11 +90,58 @@ def read_raw_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
             casts.append(F.to_timestamp(F.col(name)).alias(name))
         else:
             casts.append(F.col(name).cast("string").alias(name))
-    origin = {"export_file": F.col("_metadata.file_path"), "line_no": F.monotonically_increasing_id(),
-              "ingested_at": F.lit(None).cast("timestamp")}
+    origin = _origin()
     return df.select(casts + [value.alias(name) for name, value in origin.items() if name not in df.columns])
 
 
+def _origin() -> dict[str, Column]:
+    """Ingestion columns for rows of plain files.  A file is read by one task from start to end,
+    so the numbers rise along it."""
+    return {"export_file": F.col("_metadata.file_path"), "line_no": F.monotonically_increasing_id(),
+            "ingested_at": F.lit(None).cast("timestamp")}
+
+
+def csv_headers(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files below ``folder``, grouped by the columns that their headers name.
+
+    Only the start of each file is read.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv") \
+        .load(folder).select("path")
+    paths = sorted(row.path for row in listed.toLocalIterator())
+    groups: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADERS_AT_A_TIME) as pool:
+        for path, header in zip(paths, pool.map(lambda p: tuple(_csv_reader(spark).csv(p).columns), paths), strict=True):
+            groups.setdefault(header, []).append(path)
+    return groups
+
+
+def read_csv_exports(spark: SparkSession, folder: str, required: Sequence[str] = REQUIRED_RAW_COLUMNS) -> DataFrame:
+    """Plain CSV exports below ``folder``, each file's columns bound by its own header.
+
+    Files with equal headers are read together.  A file without a required column is an error
+    that names it, and so is a folder without files; columns beyond the required ones are
+    logged and left out.  Rows get the ingestion columns of :func:`read_raw_csv`.
+    """
+    groups = csv_headers(spark, folder)
+    if not groups:
+        raise SchemaError(f"no CSV files below {folder}")
+    lacking = {path: missing for header, paths in groups.items()
+               if (missing := [c for c in required if c not in header]) for path in paths}
+    if lacking:
+        first = [f"{path} ({', '.join(missing)})" for path, missing in sorted(lacking.items())[:10]]
+        raise SchemaError(f"{len(lacking)} files lack required columns: {'; '.join(first)}")
+    extra = sorted({c for header in groups for c in header} - set(required))
+    if extra:
+        log.warning("ignoring extra columns: %s", ", ".join(extra))
+    parts = []
+    for header, paths in groups.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        part = _csv_reader(spark).schema(schema).csv(paths)
+        parts.append(part.select(*required, *[value.alias(name) for name, value in _origin().items()]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def schema_findings(df: DataFrame, required: Iterable[str] = REQUIRED_RAW_COLUMNS,
                     check_rows: bool = True) -> DataFrame:
     """One row per finding: missing required columns (error), extra columns
@@ -200,11 +255,34 @@ def unknown_flag_count(raw: DataFrame) -> DataFrame:
     return raw.agg(X.count_if(~X.known_flag("returned")).alias("unknown_returned_tokens"))
 
 
+def load_report(raw: DataFrame) -> DataFrame:
+    """What typing lost, one row per column that is typed strictly: ``column_name``, ``rows`` and
+    ``unreadable``, the values present as text that became NULL or, for ``returned``, false."""
+    numbers = [X.count_if(X.null_token(c).isNotNull() & X.parse_number(c).isNull()) for c in NUMERIC_RAW_COLUMNS]
+    date = X.count_if(X.null_token("order_date").isNotNull() & X.parse_date("order_date").isNull())
+    flag = X.count_if(X.null_token("returned").isNotNull() & ~X.known_flag("returned"))
+    names = (*NUMERIC_RAW_COLUMNS, "order_date", "returned")
+    counts = raw.agg(F.count(F.lit(1)).alias("rows"), *[c.alias(f"_{n}") for n, c in zip(names, [*numbers, date, flag], strict=True)])
+    stacked = ", ".join(f"'{n}', `_{n}`" for n in names)
+    return counts.selectExpr("rows", f"stack({len(names)}, {stacked}) AS (column_name, unreadable)").select(
+        "column_name", "rows", "unreadable")
+
+
+def log_load_report(report: DataFrame) -> None:
+    """Log each column of a :func:`load_report` that has unreadable values."""
+    for row in report.where("unreadable > 0").collect():
+        log.warning("%s: %d of %d values could not be read", row.column_name, row.unreadable, row.rows)
+
+
 __all__ = [
     "INGEST_COLUMNS",
     "coercion_report",
+    "csv_headers",
     "date_parse_report",
     "flag_parse_report",
+    "load_report",
+    "log_load_report",
+    "read_csv_exports",
     "read_order_export",
     "read_raw_csv",
     "read_raw_orders",

@@ -41,5 +41,6 @@ def test_fact_scan_prunes_columns_and_pushes_slice_filters(spark, data_dir):
     sf = str(data_dir / "sf0.001")
     part = A.slice_orders(jobs.fact(spark, sf), "2024-03-01", "2024-10-31", ["Coastline"], [])
     text = part.select("order_id")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in text
+    pushed = text.partition("PushedFilters: [")[2].partition("ReadSchema")[0]
+    assert "GreaterThanOrEqual(order_date" in pushed and "LessThanOrEqual(order_date" in pushed
     assert "ReadSchema: struct<order_id:string,order_date:date,customer_region:string>" in text
