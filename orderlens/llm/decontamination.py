@@ -23,6 +23,10 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
+# Up to so many matched fingerprints of a document are looked up in a list, more by a join.
+SHORT_LIST = 50
+
+
 @dataclass(frozen=True)
 class WinnowSettings:
     """``window`` words make a passage, ``gram`` words a hash.  A document is
@@ -87,18 +91,31 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, settings: WinnowSetti
     found = docs.select("doc_id", F.explode(marks).alias("fingerprint")).join(known, "fingerprint")
     matched = stage(found.groupBy("doc_id").agg(F.collect_set("fingerprint").alias("_known")), f"{work}/matched")
 
-    def places(h: Column, known: Column) -> Column:
-        return F.concat(*[F.filter(
-            F.zip_with(_fingerprints(h, width, settings),
-                       F.transform(_passages(h, width), lambda p, i: F.struct(
-                           p.alias("passage"), i.alias("start"), F.lit(width).alias("n"))),
-                       lambda mark, place: F.when(F.array_contains(known, mark), place)),
-            lambda place: place.isNotNull()) for width in widths])
-
-    near = docs.join(bounded_broadcast(matched), "doc_id").select("doc_id", F.explode(
-        bind(_word_hashes(F.col("text")), lambda h: places(h, F.col("_known")))).alias("_p"))
+    def places(h: Column) -> Column:
+        """Every passage with its fingerprint, hash, start and length."""
+        return F.concat(*[F.zip_with(_fingerprints(h, width, settings), _passages(h, width), lambda mark, passage: F.struct(
+            mark.alias("fingerprint"), passage.alias("passage"))) for width in widths])
+
+    def starts(h: Column) -> Column:
+        return F.concat(*[F.transform(_passages(h, width), lambda _, i: F.struct(i.alias("start"), F.lit(width).alias("n")))
+                          for width in widths])
+
+    def listed(h: Column, known: Column) -> Column:
+        return F.filter(F.zip_with(places(h), starts(h), lambda p, at: F.when(F.array_contains(known, p["fingerprint"]), F.struct(
+            p["passage"].alias("passage"), at["start"].alias("start"), at["n"].alias("n")))), lambda p: p.isNotNull())
+
+    def every(h: Column) -> Column:
+        return F.zip_with(places(h), starts(h), lambda p, at: F.struct(
+            p["fingerprint"].alias("fingerprint"), p["passage"].alias("passage"), at["start"].alias("start"), at["n"].alias("n")))
+
+    few = docs.join(bounded_broadcast(matched.where(F.size("_known") <= SHORT_LIST)), "doc_id").select("doc_id", F.explode(
+        bind(_word_hashes(F.col("text")), lambda h: listed(h, F.col("_known")))).alias("_p")).select("doc_id", "_p.*")
+    # In a document with many matches, a list would be searched through for every word.
+    many = docs.join(bounded_broadcast(matched.where(F.size("_known") > SHORT_LIST).select("doc_id")), "doc_id").select(
+        "doc_id", F.explode(bind(_word_hashes(F.col("text")), every)).alias("_p")).select("doc_id", "_p.*") \
+        .join(known, "fingerprint").select(*few.columns)
     items = bounded_broadcast(passages.select("passage", "item_id").distinct())
-    return near.select("doc_id", "_p.*").join(items, "passage").select("doc_id", "start", "n", "item_id")
+    return few.union(many).join(items, "passage").select("doc_id", "start", "n", "item_id")
 
 
 def _covered(places: Column) -> Column:

@@ -268,3 +268,14 @@ def test_classifier_learns_held_out_labels(spark):
 @pytest.mark.parametrize("operator", [judge_quality, near_duplicates, remove_boilerplate])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(docs(spark, ["x"]).where("false")).count() == 0
+
+
+def test_a_very_long_benchmark_text_is_found_in_seconds(spark):
+    long = " ".join(f"w{i * 7919 % 100_003}" for i in range(100_000))
+    benchmark = spark.createDataFrame([(1, long), (2, "other words")], "item_id long, text string")
+    copies = docs(spark, [long, f"{prose(1, 500)} {long[:600_000]}", "clean text here"])
+    began = time.monotonic()
+    got = {r.doc_id: (r.n_hit, r.items) for r in contamination(copies, benchmark).collect()}
+    assert time.monotonic() - began < 60
+    within = len(long[:600_000].split())
+    assert got[0] == (100_000, ["1"]) and got[1][0] in (within, within - 1) and got[1][1] == ["1"] and got[2] == (0, [])
