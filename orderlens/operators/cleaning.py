@@ -99,9 +99,34 @@ def _ensure_tags(df: DataFrame) -> DataFrame:
     return df
 
 
+def exact_median(rows: DataFrame, value: str, by: Sequence[str] = (), name: str = "_median") -> DataFrame:
+    """The exact, interpolated median of ``value`` per ``by``; one row, maybe NULL, without ``by``.
+
+    Rows are counted per distinct value, and those counts per whole number.  The counts per whole
+    number tell where the middle ranks lie, and only the values there are put in order.  So no task
+    holds all distinct values, and a value that many rows share is one row after the first count.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*by)
+    ranges = counts.groupBy(*by, F.floor("_value").alias("_range")).agg(F.sum("_n").alias("_in_range"))
+    ranges = ranges.withColumns({
+        "_before": F.sum("_in_range").over(group.orderBy("_range")) - F.col("_in_range"), "_all": F.sum("_in_range").over(group)})
+    low, high = F.floor((F.col("_all") - 1) / 2), F.floor(F.col("_all") / 2)
+    # Two ranges per group at most hold rows, and the middle ranks.
+    middle = ranges.where((F.col("_before") <= high) & (F.col("_before") + F.col("_in_range") > low))
+    near = counts.withColumn("_range", F.floor("_value")).join(F.broadcast(middle), [*by, "_range"])
+    last = F.col("_before") + F.sum("_n").over(Window.partitionBy(*by, "_range").orderBy("_value"))
+    placed = near.withColumn("_last", last)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_last") - F.col("_n") <= rank) & (F.col("_last") > rank), F.col("_value")))
+
+    return placed.groupBy(*by).agg((0.5 * at(low) + 0.5 * at(high)).alias(name))
+
+
 def price_median(df: DataFrame) -> DataFrame:
     """One row: the exact, interpolated median of the live non-null prices."""
-    return df.where(_live()).agg(F.median("unit_price").alias("_median_price"))
+    return exact_median(df.where(_live()), "unit_price", name="_median_price")
 
 
 def impute_price_median(df: DataFrame) -> DataFrame:
@@ -147,11 +172,7 @@ def impute_price_category_median(df: DataFrame) -> DataFrame:
     """
     df = _ensure_tags(df)
     missing = F.col("unit_price").isNull() & _live()
-    cat_median = (
-        df.where(_live() & F.col("unit_price").isNotNull() & F.col("category").isNotNull())
-        .groupBy("category")
-        .agg(F.median("unit_price").alias("_cat_median"))
-    )
+    cat_median = exact_median(df.where(_live() & F.col("category").isNotNull()), "unit_price", ["category"], "_cat_median")
     have = df.where(~missing).withColumn("unit_price_imputed", F.lit(False))
     need = (
         df.where(missing)
@@ -161,7 +182,7 @@ def impute_price_category_median(df: DataFrame) -> DataFrame:
         .drop("_cat_median")
     )
     first = have.unionByName(need)
-    med = first.where(_live()).agg(F.median("unit_price").alias("_median_price"))
+    med = price_median(first)
     return (
         first.crossJoin(F.broadcast(med))
         .withColumn(
