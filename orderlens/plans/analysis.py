@@ -20,6 +20,7 @@ from orderlens.config import AnalysisConfig
 from orderlens.errors import DataQualityError
 from orderlens.operators import insights as I
 from orderlens.operators import metrics as M
+from orderlens.plans.totals import day_totals, findings_of_slice
 from orderlens.schema import ANALYSIS_COLUMNS, INSIGHT_COLUMNS
 from orderlens.session import bounded_broadcast
 
@@ -175,6 +176,17 @@ def analyze_slice(fact: DataFrame, start, end, regions: Sequence[str] = (),
     return analyze(part, cfg, reason_actions, check=False)
 
 
+def slice_insights(fact: DataFrame, totals: DataFrame, start, end, regions: Sequence[str] = (),
+                   categories: Sequence[str] = (), cfg: AnalysisConfig | None = None,
+                   reason_actions: DataFrame | None = None) -> DataFrame:
+    """The ranked insights of :func:`analyze_slice` alone, from the stored day ``totals`` of ``fact``."""
+    part = slice_orders(totals, start, end, regions, categories)
+    if part.isEmpty():
+        raise ValueError("the selected slice has no rows")
+    orders = slice_orders(fact, start, end, regions, categories)
+    return findings_of_slice(orders, part, cfg or AnalysisConfig(), (), reason_actions).select(*RANKED_COLUMNS).orderBy("rank")
+
+
 def normalise_slices(slices: DataFrame) -> DataFrame:
     """Saved views with their date range put in order and list sizes at hand."""
     s, e = F.col("start_date"), F.col("end_date")
@@ -209,8 +221,11 @@ def sliced_fact(fact: DataFrame, slices: DataFrame) -> DataFrame:
     """
     views = bounded_broadcast(normalise_slices(slices), MAX_SLICES)
     cols = [c for c in (*ANALYSIS_COLUMNS, "order_year_month") if c in fact.columns]
-    return fact.select(*cols).join(views, on=_in_slice(), how="inner") \
-        .drop("_lo", "_hi", "_regions", "_categories")
+    return _tagged(fact.select(*cols), views)
+
+
+def _tagged(rows: DataFrame, views: DataFrame) -> DataFrame:
+    return rows.join(views, on=_in_slice(), how="inner").drop("_lo", "_hi", "_regions", "_categories")
 
 
 @dataclass
@@ -221,13 +236,17 @@ class SavedSliceResult:
 
 def analyze_saved_slices(fact: DataFrame, slices: DataFrame,
                          cfg: AnalysisConfig | None = None,
-                         reason_actions: DataFrame | None = None) -> SavedSliceResult:
-    """Ranked insights of every saved view, computed together."""
+                         reason_actions: DataFrame | None = None,
+                         totals: DataFrame | None = None) -> SavedSliceResult:
+    """Ranked insights of every saved view, computed together.
+
+    Views are matched with the day ``totals`` of ``fact`` (summed here if not given); only products
+    and customers are counted from the orders in each view.
+    """
     cfg = cfg or AnalysisConfig()
-    tagged = sliced_fact(fact, slices)
-    result = analyze(tagged, cfg, reason_actions, by=("slice_id",), check=False)
-    insights = result.insights.select("slice_id", "rank", "key", "kind", "impact_usd") \
-        .orderBy("slice_id", "rank")
-    seen = tagged.select("slice_id").distinct()
-    empty = slices.select("slice_id").join(seen, on="slice_id", how="left_anti")
+    views = bounded_broadcast(normalise_slices(slices), MAX_SLICES)
+    part = _tagged(totals if totals is not None else day_totals(fact), views)
+    ranked = findings_of_slice(sliced_fact(fact, slices), part, cfg, ("slice_id",), reason_actions)
+    insights = ranked.select("slice_id", "rank", "key", "kind", "impact_usd").orderBy("slice_id", "rank")
+    empty = slices.select("slice_id").join(part.select("slice_id").distinct(), on="slice_id", how="left_anti")
     return SavedSliceResult(insights=insights, empty_slices=empty)

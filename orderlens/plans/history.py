@@ -14,20 +14,12 @@ from pyspark.sql import functions as F
 
 from orderlens.config import AnalysisConfig, SegmentConfig
 from orderlens.functions import exprs as X
-from orderlens.operators import insights as I
 from orderlens.operators import metrics as M
 from orderlens.operators.features import segment_label
-from orderlens.schema import INSIGHT_COLUMNS
+from orderlens.plans import totals as T
 from orderlens.session import scratch_path, stage
 
 BY = ("as_of",)
-CELLS = ("orders", "returned_orders", "_net", "_profit", "_refunded", "_writeoff")
-
-
-def _measures() -> list[Column]:
-    return [F.count(F.lit(1)).alias("orders"), F.sum("return_flag").cast("long").alias("returned_orders"),
-            X.sum_cents("net_revenue").alias("_net"), X.sum_cents("net_profit").alias("_profit"),
-            X.sum_cents("revenue_lost_to_returns").alias("_refunded"), F.expr(f"{M.FLAGGED_COGS} AS _writeoff")]
 
 
 def _month_ends(first: str, last: str) -> Column:
@@ -51,50 +43,19 @@ def totals_to_date(months: DataFrame, keys: Sequence[str], sums: Sequence[str],
     return running.withColumn("as_of", F.explode(_month_ends("_month", "coalesce(_until, _end)"))).drop("_month", "_until", "_end")
 
 
-def _company(cells: DataFrame, customers: DataFrame, cfg: AnalysisConfig) -> DataFrame:
-    """The period-wide figures of the detectors at every month end."""
-    peak = F.col("month").isin(list(cfg.peak_months))
-    late = F.col("month") > 6
-
-    def part(where: Column, c: str) -> Column:
-        return F.coalesce(F.sum(F.when(where, F.col(c))), F.lit(0))
-
-    figures = cells.groupBy("as_of").agg(
-        F.sum("orders").alias("orders"), F.sum("returned_orders").alias("returned_orders"),
-        X.dollars(F.sum("_net")).alias("net_revenue"),
-        part(~late, "orders").alias("company_orders_h1"), part(late, "orders").alias("company_orders_h2"),
-        part(late, "returned_orders").alias("_company_h2_ret"),
-        part(peak, "orders").alias("_peak_rows"), part(~peak, "orders").alias("_rest_rows"),
-        part(peak, "_profit").alias("_pp"), part(peak, "_net").alias("_pn"),
-        part(~peak, "_profit").alias("_rp"), part(~peak, "_net").alias("_rn"))
-    unknown = F.lit(None).cast("double")
-    return figures.join(customers.groupBy("as_of").agg(F.count(F.lit(1)).alias("customers")), "as_of").withColumns({
-        "return_rate_pct": X.ratio("returned_orders", "orders", 100.0),
-        "avg_discount_peak_pct": unknown, "avg_discount_rest_pct": unknown})
-
-
-def _with_rates(totals: DataFrame) -> DataFrame:
-    """The figures that the return detectors read.  Reasons only shape their prose, which a history leaves out."""
-    return totals.withColumns({
-        "returns_cost": X.dollars("_refunded + _writeoff"), "refunded": X.dollars("_refunded"),
-        "writeoff": X.dollars("_writeoff"), "return_rate_pct": X.ratio("returned_orders", "orders", 100.0),
-        "top_return_reason": F.lit("")})
-
-
 def findings_at_month_ends(fact: DataFrame, cfg: AnalysisConfig | None = None, seg_cfg: SegmentConfig | None = None) -> DataFrame:
     """``as_of``, ``rank``, ``key``, ``kind`` and ``impact_usd`` of the findings that the analysis would
     choose from the orders up to each month end, customers being labelled as of that day."""
     cfg = cfg or AnalysisConfig()
-    spark, work = fact.sparkSession, scratch_path(fact.sparkSession, "history")
+    work = scratch_path(fact.sparkSession, "history")
     end = fact.agg(F.trunc(F.max("order_date"), "month").alias("_end"))
     month = F.trunc("order_date", "month").alias("_month")
 
     def monthly(rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], name: str) -> DataFrame:
         return stage(rows.groupBy(*keys, month).agg(*measures).crossJoin(F.broadcast(end)), f"{work}/{name}")
 
-    # As many cells as there are months, regions and categories, however many orders.
-    cells = monthly(fact, ["month", "order_year_month", "customer_region", "category"], _measures(), "cells")
-    to_date = cells.withColumn("as_of", F.explode(_month_ends("_month", "_end")))
+    totals = stage(T.day_totals(fact).crossJoin(F.broadcast(end)), f"{work}/totals")
+    to_date = totals.withColumn("as_of", F.explode(_month_ends("trunc(order_date, 'month')", "_end")))
 
     people = totals_to_date(
         monthly(fact, ["customer_id"], [F.count(F.lit(1)).alias("n_orders"), X.sum_cents("net_revenue").alias("_net"),
@@ -104,45 +65,20 @@ def findings_at_month_ends(fact: DataFrame, cfg: AnalysisConfig | None = None, s
     lapsed = people.where(segment_label(seg_cfg) == "At Risk").groupBy("as_of").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("_net").alias("_net"), F.avg("recency_days").alias("avg_days_silent"),
         F.lit(None).cast("string").alias("top_category"))
-    company = stage(_company(to_date, people, cfg), f"{work}/company")
-
-    categories = _with_rates(to_date.where("category IS NOT NULL").groupBy("as_of", "category").agg(
-        *[F.sum(c).alias(c) for c in CELLS])).withColumn("low_volume", F.col("orders") < cfg.min_category_volume)
+    buyers = people.groupBy("as_of").agg(F.count(F.lit(1)).alias("customers"))
+    company = stage(T.company_figures(to_date, buyers, cfg, BY), f"{work}/company")
 
     names = ["product_id", "product_name", "category"]
-    products = _with_rates(totals_to_date(
-        monthly(fact.where("product_name IS NOT NULL AND category IS NOT NULL"), names, _measures(), "products"), names, CELLS))
+    products = T.with_return_figures(totals_to_date(
+        monthly(fact.where("product_name IS NOT NULL AND category IS NOT NULL"), names, T.order_sums(), "products"), names, T.SUMS))
     eligible = products.where((F.col("orders") >= cfg.min_sku_volume) & (F.col("return_rate_pct") >= cfg.threshold_pct))
-    drivers = M.top_n(eligible.withColumn("_cost_cents", F.expr("_refunded + _writeoff")), BY,
+    # A product's reasons only shape its prose, which a history leaves out.
+    drivers = M.top_n(eligible.withColumns({"_cost_cents": F.expr("_refunded + _writeoff"), "top_return_reason": F.lit("")}), BY,
                       "_cost_cents DESC, product_id ASC, product_name ASC, category ASC", cfg.top_n_return_drivers, "position")
 
-    half = F.when(F.col("month") <= 6, 1).otherwise(2)
-    regions = to_date.where("customer_region IS NOT NULL").groupBy("as_of", "customer_region").agg(
-        *[F.coalesce(F.sum(F.when(half == h, F.col(c))), F.lit(0)).alias(name) for h, c, name in (
-            (1, "_net", "_h1"), (2, "_net", "_h2"), (1, "orders", "_h1_rows"), (2, "orders", "_h2_rows"),
-            (2, "returned_orders", "_h2_ret"))])
-
-    sums = to_date.groupBy("as_of", "order_year_month").agg(F.sum("_net").alias("_net"), F.sum("orders").alias("orders"))
-    before = Window.partitionBy("as_of").orderBy("order_year_month")
-    trend = sums.withColumns({"_prev": F.lag("_net").over(before), "prev_orders": F.lag("orders").over(before)}).select(
-        "as_of", "order_year_month", "orders", "prev_orders", X.dollars("_net").alias("net_revenue"),
-        X.dollars("_prev").alias("prev_net_revenue"), X.ratio("_net - _prev", "_prev", 100.0).alias("mom_net_pct"),
-        F.lit("").alias("month_label"))
-
-    found = [
-        I.returns_category(fact, cfg, BY, categories=categories, kpi=company),
-        I.returns_sku(fact, cfg, BY, drivers=drivers, kpi=company),
-        I.region_decline(fact, cfg, BY, kpi=company, regions=regions),
-        I.seasonal_drop(fact, cfg, BY, drops=M.seasonal_drops(trend, cfg, BY)),
-        I.churn_at_risk(fact, cfg, BY, kpi=company, lapsed=lapsed),
-        I.discount_compression(fact, cfg, BY, kpi=company),
-    ]
-    candidates = found[0].select("as_of", *INSIGHT_COLUMNS)
-    for more in found[1:]:
-        candidates = candidates.union(more.select("as_of", *INSIGHT_COLUMNS))
-    ranked = I.rank_insights(candidates, cfg.top_n_insights, BY, cfg.reserve_sku_slot)
+    ranked = T.findings(to_date, company, drivers, lapsed, cfg, BY)
     return stage(ranked.select("as_of", "rank", "key", "kind", "impact_usd").crossJoin(
-        F.broadcast(spark.read.parquet(f"{work}/cells").select(F.last_day("_end").alias("_last_as_of")).limit(1))), f"{work}/findings")
+        F.broadcast(end.select(F.last_day("_end").alias("_last_as_of")))), f"{work}/findings")
 
 
 def insight_history(fact: DataFrame, cfg: AnalysisConfig | None = None, seg_cfg: SegmentConfig | None = None) -> DataFrame:

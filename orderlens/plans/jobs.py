@@ -13,6 +13,7 @@ a scheduled analysis would read the table the nightly build published.
 
 from __future__ import annotations
 
+import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from orderlens.operators import sampling as Sa
 from orderlens.plans import analysis as A
 from orderlens.plans import history
 from orderlens.plans.fact_build import FactBuild, build_fact
+from orderlens.plans.totals import day_totals
 from orderlens.schema import SOURCE_ORDER
 from orderlens.session import scratch_path, stage
 from orderlens.sources import facts as io
@@ -45,8 +47,11 @@ DEFAULT_SLICE = {
     "categories": (),
 }
 
+log = logging.getLogger(__name__)
+
 _lock = threading.RLock()
 _builds: dict[tuple[str, str], FactBuild] = {}
+_totals: dict[tuple[str, str], DataFrame] = {}
 _deduped: dict[tuple[str, str], DataFrame] = {}
 _raw: dict[tuple[str, str], DataFrame] = {}
 
@@ -81,9 +86,16 @@ def fact_build(spark: SparkSession, source_dir: str) -> FactBuild:
             out = scratch_path(spark, "fact")
             _builds[key] = build_fact(spark, raw_orders(spark, source_dir), out,
                                       deduped=deduped_orders(spark, source_dir))
+            _totals[key] = stage(day_totals(_builds[key].fact), f"{out}/day_totals")
         return _builds[key]
 
 
+def stored_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day totals that are published with the fact table."""
+    fact_build(spark, source_dir)
+    return _totals[_key(spark, source_dir)]
+
+
 def fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_build(spark, source_dir).fact
 
@@ -361,14 +373,18 @@ def analyze_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def analyze_slice_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = DEFAULT_SLICE
-    return A.analyze_slice(fact(spark, source_dir), s["start"], s["end"], s["regions"],
-                           s["categories"], AnalysisConfig(),
-                           reason_actions(spark, source_dir)).insights
+    return A.slice_insights(fact(spark, source_dir), stored_totals(spark, source_dir), s["start"], s["end"],
+                            s["regions"], s["categories"], AnalysisConfig(), reason_actions(spark, source_dir))
 
 
 def analyze_saved_slices_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.analyze_saved_slices(fact(spark, source_dir), table(spark, source_dir, "saved_slices"),
-                                  AnalysisConfig(), reason_actions(spark, source_dir)).insights
+    """Each saved view's findings; views that select no rows are logged."""
+    result = A.analyze_saved_slices(fact(spark, source_dir), table(spark, source_dir, "saved_slices"), AnalysisConfig(),
+                                    reason_actions(spark, source_dir), stored_totals(spark, source_dir))
+    empty = sorted(row.slice_id for row in result.empty_slices.collect())
+    if empty:
+        log.warning("%d saved views select no rows: %s", len(empty), ", ".join(empty))
+    return result.insights
 
 
 def slice_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,18 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+def as_constants(*frames: DataFrame) -> list[DataFrame]:
+    """The rows of small result tables, computed side by side and held in the plan.
+
+    What is built on them needs no further stages.  Only for tables of a few rows by
+    construction, like totals per category.
+    """
+    spark = frames[0].sparkSession
+    with ThreadPoolExecutor(len(frames)) as pool:
+        tables = list(pool.map(DataFrame.toArrow, frames))
+    return [spark.createDataFrame(table, frame.schema) for table, frame in zip(tables, frames, strict=True)]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 

@@ -10,6 +10,7 @@ from orderlens.config import AnalysisConfig
 from orderlens.errors import DataQualityError
 from orderlens.plans import analysis as A
 from orderlens.plans import jobs
+from orderlens.plans.totals import day_totals
 from orderlens.session import scratch_path
 from orderlens.sources import facts as io
 
@@ -104,3 +105,18 @@ def test_strategy_matrix_rows_match_single_runs(spark, small):
 def test_slice_job_is_an_error_when_empty(spark, small):
     with pytest.raises(ValueError):
         A.analyze_slice(jobs.fact(spark, small), dt.date(1990, 1, 1), dt.date(1990, 2, 1))
+
+
+def test_slices_from_day_totals_equal_the_analysis_of_their_orders(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    fact, actions, cfg = jobs.fact(spark, folder), jobs.reason_actions(spark, folder), AnalysisConfig(min_sku_volume=5)
+    totals = day_totals(fact)
+    for args in (("2024-10-31", "2023-03-05", ["Coastline", "Highland"], []), (None, "2024-06-30", [], ["Footwear", "Audio"])):
+        want = A.analyze_slice(fact, *args, cfg, actions).insights.collect()
+        assert A.slice_insights(fact, totals, *args, cfg, actions).collect() == want and want
+    with pytest.raises(ValueError, match="no rows"):
+        A.slice_insights(fact, totals, "2024-01-01", "2024-12-31", ["Nowhere"])
+    slices = jobs.table(spark, folder, "saved_slices")
+    result = A.analyze_saved_slices(fact, slices, cfg, actions, totals)
+    want = A.analyze(A.sliced_fact(fact, slices), cfg, actions, by=("slice_id",), check=False).insights
+    assert result.insights.collect() == want.select(*result.insights.columns).orderBy("slice_id", "rank").collect()
