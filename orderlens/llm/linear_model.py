@@ -26,6 +26,9 @@ class Rows:
         return Rows(np.concatenate([self.features[ends[i] - self.sizes[i]:ends[i]] for i in rows])
                     if len(rows) else self.features[:0], self.sizes[rows])
 
+    def and_also(self, more: Rows) -> Rows:
+        return Rows(np.concatenate([self.features, more.features]), np.concatenate([self.sizes, more.sizes]))
+
     def common(self, least: int) -> Rows:
         """The rows with only those features that at least ``least`` of them have."""
         keep = np.bincount(self.features, minlength=DIMENSIONS) >= least

@@ -265,6 +265,29 @@ def test_classifier_learns_held_out_labels(spark):
     assert len(got) == 100 and sum(right) >= 95
 
 
+def test_words_are_learned_from_documents_that_only_the_page_view_knows(spark):
+    # Made-up junk: "vile" in the labelled documents, "rotten" in all others of the same source.
+    def row(i, junk, word, source):
+        return i, f"{prose(i, 60)} {word if junk else prose(-i, 1)}", "en", source
+
+    rows = [row(i, i % 2, "vile", "farm" if i % 2 else "press") for i in range(200)]
+    rows += [row(i, i % 2, "rotten", "farm" if i % 2 else "press") for i in range(200, 1000)]
+    rows += [row(i, i % 2, "rotten", None) for i in range(1000, 1100)] + [(None, None, None, None)]
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(200)] + [(None, 1, 1), (201, None, 0)], "doc_id long, quality int, toxic int")
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+
+    def right(settings):
+        got = classify_documents(documents, labels, settings).collect()
+        assert len(got) == len(rows)
+        unseen = sorted((r for r in got if (r.doc_id or 0) >= 1000), key=lambda r: r.quality)
+        return sum(r.doc_id % 2 == (place < 50) for place, r in enumerate(unseen))
+
+    assert right(CoTraining(least_documents=3)) >= 90
+    assert right(CoTraining(least_documents=3, rounds=0)) < 70
+    assert classify_documents(documents.where("false"), labels).count() == 0
+    assert {(r.quality, r.toxic) for r in classify_documents(documents, labels.where("false")).collect()} == {(0.5, 0.5)}
+
+
 @pytest.mark.parametrize("operator", [judge_quality, near_duplicates, remove_boilerplate])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(docs(spark, ["x"]).where("false")).count() == 0
