@@ -228,6 +228,19 @@ def test_full_license_texts_are_found_also_inside_documents(spark):
     assert [got[i] for i in range(len(texts))] == [([n], True) for n in names] + [(["MIT"], False), (["BSD-2-Clause"], False)]
 
 
+def test_known_texts_inside_documents_match_a_plain_search(spark):
+    rng = random.Random(8)
+    alphabet = ["aa", "bb", "cc"]  # few words, so that starts and ends of the known texts often stand alone
+    lines = lambda n: "\n".join(" ".join(rng.choices(alphabet, k=rng.randint(1, 4))) for _ in range(n))
+    known = [(f"L{i}", lines(2 + i % 3)) for i in range(12)] + [("two", "aa\nbb"), ("none", " \n--")]
+    texts = [*ODD, *[lines(rng.randint(1, 12)).upper() for _ in range(60)], known[0][1], "zz " + known[1][1].replace("\n", ", ") + " zz"]
+    rows = license_matches(docs(spark, texts), spark.createDataFrame(known, "license_id string, text string")).collect()
+    flat = lambda text: f" {' '.join((text or '').lower().replace(',', ' ').split())} "
+    assert {r.doc_id: r.licenses for r in rows} == {
+        i: sorted({name for name, text in known[:-1] if flat(text) in flat(t)}) for i, t in enumerate(texts)}
+    assert license_matches(docs(spark, ["x"]).where("false"), known_licenses(spark)).count() == 0
+
+
 def test_urls_follow_rules_then_links(spark):
     rows = [(0, "HTTP://Good.com/a?b", '<a href="//mid.org/x">'), (1, "http://mid.org", ""), (2, "http://spam.org/z#/q", "<a href=http://bad.net/>"),
             (3, "http://bad.net/1", None), (4, None, None), (5, "no scheme", ""), (6, "http://notgood.com/", "")]
