@@ -1,23 +1,24 @@
 """Quality rules: fixed limits, then robust multivariate outliers per language and source.
 
 Each document becomes a few counts and a vector of transformed ratios.  For every
-language and source the minimum covariance determinant is estimated: starting from
-medians, the rows closest to the centre are kept, their mean and covariance give
-new distances, and so on.  Junk can't pull such a centre towards itself, so a
-document far from it in Mahalanobis distance is rejected.  Everything is DataFrame
+language and source the minimum covariance determinant is estimated: from several
+starting points, the rows closest to the centre are kept, their mean and covariance give
+new distances, and so on until the determinant settles; the smallest one wins.  Junk
+can't pull such a centre towards itself, so a document far from it in Mahalanobis
+distance is rejected.  Everything is DataFrame
 expressions and mergeable aggregates; no group is ever gathered in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.text import LINE_BREAK, bind, shifted, window_hashes, words
-from orderlens.session import scratch_path, stage
+from orderlens.session import bounded_broadcast, scratch_path, stage
 
 STATISTICS = ("z_word_length", "z_punctuation", "z_upper", "z_symbols")
 
@@ -28,13 +29,15 @@ class QualityRules:
 
     ``cutoff`` is a squared Mahalanobis distance; of four normal statistics, one
     document in a million passes 33.4.  ``spread_floor`` holds the least standard
-    deviation of each statistic, for groups whose clean documents all agree in it.
+    deviation of each statistic, for groups whose clean documents all agree in it; below
+    ``min_group`` documents it is wider, as so few say little about their spread.  An estimate
+    is settled once a step lowers no log determinant by ``settled``.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     kept_share: float = 0.75
-    steps: int = 3
+    settled: float = 0.05
     min_group: int = 50
     cutoff: float = 33.4
     spread_floor: tuple[float, ...] = (0.05, 0.03, 0.03, 0.05)
@@ -104,18 +107,21 @@ def _vector() -> list[Column]:
     return [value.alias(name) for value, name in zip(z, STATISTICS, strict=True)]
 
 
-def _whitening(moments: DataFrame, keys: Sequence[str], floor: Sequence[float]) -> DataFrame:
-    """From means ``m_i`` and covariances ``c_i_j`` per group, the rows ``w_i_j`` of the
-    inverse Cholesky factor: distances are then sums of squares.  Variances are
-    raised by the floor, so the factor always exists."""
+def _whitening(moments: DataFrame, keys: Sequence[str], rules: QualityRules) -> DataFrame:
+    """From sizes ``n``, means ``m_i`` and covariances ``c_i_j`` per group, the rows ``w_i_j`` of
+    the inverse Cholesky factor: distances are then sums of squares.  Variances are
+    raised by the floor, so the factor always exists.  ``log_det`` is the logarithm of
+    the covariance's determinant."""
     p = len(STATISTICS)
+    few = F.greatest(F.lit(1.0), rules.min_group / F.col("n"))
+    floor = [least ** 2 * few for least in rules.spread_floor]
     out = moments
     for i in range(p):
         for j in range(i + 1):
-            value = F.col(f"c_{i}_{j}") + (F.lit(floor[i] ** 2) if i == j else F.lit(0.0))
+            value = F.col(f"c_{i}_{j}") + (floor[i] if i == j else F.lit(0.0))
             for k in range(j):
                 value = value - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
-            value = F.sqrt(F.greatest(value, F.lit(floor[i] ** 2))) if i == j else value / F.col(f"l_{j}_{j}")
+            value = F.sqrt(F.greatest(value, floor[i])) if i == j else value / F.col(f"l_{j}_{j}")
             out = out.withColumn(f"l_{i}_{j}", value)
     for j in range(p):
         for i in range(j, p):
@@ -123,8 +129,8 @@ def _whitening(moments: DataFrame, keys: Sequence[str], floor: Sequence[float])
             for k in range(j, i):
                 value = value - F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}")
             out = out.withColumn(f"w_{i}_{j}", value / F.col(f"l_{i}_{i}"))
-    return out.select(*keys, *[f"m_{i}" for i in range(p)],
-                      *[f"w_{i}_{j}" for i in range(p) for j in range(i + 1)])
+    return out.select(*keys, *[f"m_{i}" for i in range(p)], *[f"w_{i}_{j}" for i in range(p) for j in range(i + 1)],
+                      sum((2 * F.log(f"l_{i}_{i}") for i in range(p)), F.lit(0.0)).alias("log_det"))
 
 
 def _distance() -> Column:
@@ -141,31 +147,50 @@ def _distance() -> Column:
 def _moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     z = [F.col(name) for name in STATISTICS]
     return rows.groupBy(*keys).agg(
-        *[F.avg(x).alias(f"m_{i}") for i, x in enumerate(z)],
+        F.count(F.lit(1)).alias("n"), *[F.avg(x).alias(f"m_{i}") for i, x in enumerate(z)],
         *[F.covar_pop(z[i], z[j]).alias(f"c_{i}_{j}") for i in range(len(z)) for j in range(i + 1)])
 
 
+def _starts(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Three first guesses per group: mean and covariance of all rows; medians with spreads
+    from the quartiles; medians with equal spreads, for which the nearest rows are a ball."""
+    p = len(STATISTICS)
+    quartiles = vectors.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[
+        F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, name in enumerate(STATISTICS)])
+
+    def from_medians(start: str, variance: Callable[[int], Column]) -> DataFrame:
+        return quartiles.select(
+            *keys, F.lit(start).alias("_start"), "n", *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(p)],
+            *[(variance(i) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in range(p) for j in range(i + 1)])
+
+    quartile_spread = from_medians("quartiles", lambda i: F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, F.lit(2.0)))
+    return _moments(vectors.withColumn("_start", F.lit("moments")), [*keys, "_start"]).unionByName(
+        quartile_spread).unionByName(from_medians("ball", lambda i: F.lit(1.0)))
+
+
 def robust_estimates(vectors: DataFrame, keys: Sequence[str], rules: QualityRules, work: str) -> DataFrame:
     """Centre and whitening matrix of the most compact ``kept_share`` of each group.
 
-    ``vectors`` must be a stored table, as it is read twice a step.  The first centre
-    is the vector of medians with spreads from the quartiles; each step keeps the
-    closest rows by a mergeable quantile and re-estimates from them.
+    ``vectors`` must be a stored table, as it is read twice a step.  Each step keeps the
+    closest rows by a mergeable quantile and re-estimates from them, for all groups and
+    starts at once, until no determinant falls any more.
     """
-    p = len(STATISTICS)
-    quartiles = vectors.groupBy(*keys).agg(
-        *[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, name in enumerate(STATISTICS)])
-    start = quartiles.select(
-        *keys, *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(p)],
-        *[(F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, F.lit(2.0)) if i == j else F.lit(0.0))
-          .alias(f"c_{i}_{j}") for i in range(p) for j in range(i + 1)])
-    estimate = stage(_whitening(start, keys, rules.spread_floor), f"{work}/estimate-0")
-    for step in range(1, rules.steps + 1):
-        measured = vectors.join(estimate, list(keys)).select(*keys, *STATISTICS, _distance().alias("_d2"))
-        reach = measured.groupBy(*keys).agg(F.percentile_approx("_d2", rules.kept_share, 1000).alias("_reach"))
-        closest = measured.join(stage(reach, f"{work}/reach-{step}"), list(keys)).where("_d2 <= _reach")
-        estimate = stage(_whitening(_moments(closest, keys), keys, rules.spread_floor), f"{work}/estimate-{step}")
-    return estimate
+    each = [*keys, "_start"]
+    estimate = stage(_whitening(_starts(vectors, keys), each, rules), f"{work}/estimate-0")
+    falling, step = True, 0
+    while falling:
+        step += 1
+        measured = vectors.join(bounded_broadcast(estimate), list(keys)).select(*each, *STATISTICS, _distance().alias("_d2"))
+        reach = stage(measured.groupBy(*each).agg(F.percentile_approx("_d2", rules.kept_share, 1000).alias("_reach")),
+                      f"{work}/reach-{step}")
+        closest = measured.join(bounded_broadcast(reach), each).where("_d2 <= _reach")
+        before = estimate.select(*each, F.col("log_det").alias("_before"))
+        estimate = stage(_whitening(_moments(closest, each), each, rules), f"{work}/estimate-{step}")
+        # The first guesses' determinants aren't those of any rows, so they say nothing.
+        falling = step == 1 and not estimate.isEmpty() or not estimate.join(before, each).where(
+            F.col("log_det") < F.col("_before") - rules.settled).isEmpty()
+    return estimate.groupBy(*keys).agg(F.min_by(F.struct(*[c for c in estimate.columns if c not in each]), F.struct("log_det", "_start"))
+                                       .alias("_best")).select(*keys, "_best.*")
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -174,10 +199,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Needs ``doc_id``, ``text``, ``lang`` and ``source``; other columns are ignored.
     A null language or source is a group of its own.  Sources with fewer than
-    ``min_group`` passing documents are pooled within their language; where even
-    the pool is that small there is no estimate, ``distance`` is null and the fixed
-    rules alone decide.  Repeated rows are judged one by one; an empty table gives
-    an empty result.
+    ``min_group`` passing documents are pooled within their language.  Languages are never
+    pooled, as their words and marks differ; a small one has wider limits instead.
+    ``distance`` is null where no document of a language passes the fixed rules.
+    Repeated rows are judged one by one; an empty table gives an empty result.
     """
     work = scratch_path(docs.sparkSession, "quality")
     named = docs.select("doc_id", "text", F.coalesce(F.col("lang"), F.lit("")).alias("_lang"),
@@ -188,14 +213,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     large = stage(passing.groupBy("_lang", "_source").count().where(F.col("count") >= rules.min_group)
                   .select("_lang", "_source", F.lit(True).alias("_own")), f"{work}/groups")
     pooled = F.when(F.col("_own"), F.col("_source"))
-    grouped = rows.join(large, ["_lang", "_source"], "left").withColumn(
+    grouped = rows.join(bounded_broadcast(large), ["_lang", "_source"], "left").withColumn(
         "_group", F.coalesce(F.concat(F.lit("="), pooled), F.lit("")))
     keys = ["_lang", "_group"]
     vectors = stage(grouped.drop("_source", "_own"), f"{work}/vectors")
     usable = vectors.where(~F.col("base_failed"))
-    enough = usable.groupBy(*keys).count().where(F.col("count") >= rules.min_group).select(*keys)
-    estimate = robust_estimates(usable, keys, rules, work).join(enough, keys)
-    judged = vectors.join(estimate, keys, "left").withColumn("distance", _distance())
+    estimate = stage(robust_estimates(usable, keys, rules, work), f"{work}/estimates")
+    judged = vectors.join(bounded_broadcast(estimate), keys, "left").withColumn("distance", _distance())
     fine = ~F.col("base_failed") & (F.coalesce(F.col("distance"), F.lit(0.0)) <= rules.cutoff)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", fine.alias("kept"), "distance")

@@ -6,7 +6,9 @@ import random
 import textwrap
 import time
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.llm.classifier import CoTraining, classify_documents
 from orderlens.llm.decontamination import contamination
@@ -15,7 +17,7 @@ from orderlens.llm.license_texts import known_licenses
 from orderlens.llm.licenses import license_matches
 from orderlens.llm.line_dedup import LineRules, remove_boilerplate
 from orderlens.llm.near_duplicates import NearDuplicateSettings, near_duplicates
-from orderlens.llm.quality import QualityRules, judge_quality
+from orderlens.llm.quality import STATISTICS, QualityRules, judge_quality, robust_estimates
 from orderlens.llm.url_filter import UrlRule, filter_urls
 from orderlens.llm.warc import ArchiveSettings, archive_index, read_archives, write_archives
 from orderlens.session import scratch_path
@@ -59,10 +61,41 @@ def test_quality_counts_match_plain_python(spark):
 def test_outliers_of_a_source_are_rejected_and_others_kept(spark):
     texts = [prose(i, 120) for i in range(80)] + ["## ".join(prose(i, 120).split()) for i in range(80, 90)]
     got = {r.doc_id: r.kept for r in judge_quality(docs(spark, texts), QualityRules(min_group=20)).collect()}
-    languages = {i for i in got if i % 7}  # the others form a group too small for an estimate
+    languages = {i for i in got if i % 7}  # the others, without a language, are a small group of their own
     assert {i for i in languages if not got[i]} == {i for i in languages if i >= 80}
 
 
+def test_robust_estimate_comes_near_the_smallest_determinant(spark):
+    # Made-up vectors: a compact cloud, and a third of all rows far off in one tight heap.
+    rng = np.random.default_rng(2)
+    cloud = rng.multivariate_normal([0, 0, 0, 0], np.eye(4) + 0.5, 30)
+    heap = rng.normal(6, 0.2, (10, 4))
+    z = np.concatenate([cloud, heap])
+    rules = QualityRules(min_group=1, kept_share=0.75, spread_floor=(1e-4,) * 4, settled=1e-6)
+    vectors = spark.createDataFrame([("g", *map(float, row)) for row in z], ["g", *STATISTICS])
+    got = robust_estimates(vectors, ["g"], rules, scratch_path(spark, "estimates")).first()
+
+    def settle(rows):
+        while True:
+            centre, spread = z[rows].mean(0), np.cov(z[rows].T, bias=True)
+            d2 = np.einsum("ij,jk,ik->i", z - centre, np.linalg.inv(spread), z - centre)
+            closest = np.sort(np.argsort(d2, kind="stable")[:30])
+            if np.array_equal(closest, rows):
+                return np.linalg.slogdet(spread)[1]
+            rows = closest
+
+    best = min(settle(np.sort(rng.choice(40, 30, replace=False))) for _ in range(300))
+    assert best - 1e-6 <= got.log_det < best + 0.2 < np.linalg.slogdet(np.cov(z.T))[1] - 2
+    assert np.allclose([got[f"m_{i}"] for i in range(4)], cloud.mean(0), atol=0.3)
+
+
+def test_junk_in_a_rare_language_is_rejected_too(spark):
+    texts = [prose(i, 120) for i in range(30)] + ["## ".join(prose(i, 120).split()) for i in range(30, 33)] + ["Other"]
+    got = {r.doc_id: (r.kept, r.distance) for r in judge_quality(docs(spark, texts).withColumn("lang", F.lit("xx"))).collect()}
+    assert {i for i, (kept, _) in got.items() if not kept} == {30, 31, 32, 33}
+    assert judge_quality(docs(spark, ["too short"])).first().distance is None
+
+
 @pytest.mark.parametrize("centres", [8, 1])
 def test_near_duplicates_match_brute_force(spark, centres):
     rng = random.Random(5)
