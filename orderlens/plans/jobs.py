@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import AnalysisConfig, CleaningConfig, SegmentConfig
-from orderlens.operators import catalog_repair
+from orderlens.operators import actions, catalog_repair, deliveries, hotspots
 from orderlens.operators import cleaning as C
 from orderlens.operators import features as Fe
 from orderlens.operators import insights as I
@@ -146,6 +146,30 @@ def explain_revenue_change_job(spark: SparkSession, source_dir: str) -> DataFram
     return Re.explain_revenue_change(fact(spark, source_dir))
 
 
+def export_freshness_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily deliveries; missing and low ones are logged."""
+    days = stage(deliveries.export_freshness(typed_orders(spark, source_dir)), scratch_path(spark, "deliveries"))
+    for day in days.where("status != 'ok'").orderBy("day").collect():
+        log.warning("%s: delivery %s, %d rows", day.day, day.status, day.rows)
+    return days
+
+
+def order_corrections_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.order_corrections(C.valid_rows(typed_orders(spark, source_dir)))
+
+
+def return_hotspots_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hotspots.return_hotspots(fact(spark, source_dir))
+
+
+def win_back_targets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return actions.win_back_targets(fact(spark, source_dir))
+
+
+def discount_cap_effect_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return actions.discount_cap_effect(fact(spark, source_dir))
+
+
 def insight_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.insight_history(fact(spark, source_dir))
 
