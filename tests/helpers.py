@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
-from orderlens.schema import TYPED_SCHEMA
+from orderlens.schema import RAW_TEXT_SCHEMA, TYPED_SCHEMA
 
 # A made-up kettle sale.
 DEFAULTS = {
@@ -52,3 +52,13 @@ def fact_rows(spark, rows: list[dict], segment: str = "Champion"):
     mapping = F.create_map(*[x for k, v in seg.items() for x in (F.lit(k), F.lit(v))])
     return df.withColumn("customer_segment", mapping[F.col("customer_id")]) \
         .withColumn("sku_return_rate", F.lit(None).cast("double"))
+
+
+def export_rows(name, landed, orders):
+    """Raw text rows of one made-up export file: order id, day, quantity and price of each."""
+    base = {"customer_id": "C7", "customer_region": "Lakes", "product_id": "P3", "product_name": "Kettle",
+            "category": "Kitchen", "unit_cost": "4", "discount_pct": "0", "returned": "no", "return_reason": None,
+            "export_file": name, "ingested_at": landed}
+    rows = [base | {"line_no": i, "order_id": o, "order_date": day, "quantity": q, "unit_price": price}
+            for i, (o, day, q, price) in enumerate(orders)]
+    return [tuple(row[f] for f in RAW_TEXT_SCHEMA.fieldNames()) for row in rows]
