@@ -65,11 +65,12 @@ def drop_bad_dates(df: DataFrame) -> DataFrame:
 def dedupe_keep_first(df: DataFrame, order_by: Sequence[str] = SOURCE_ORDER) -> DataFrame:
     """The first row of each order id in source order.
 
-    Partitioned by order id, so the shuffle is balanced by construction, and
-    ``row_number() == 1`` lets Spark apply a group limit before the exchange.
+    Rows are dealt out by order id before they are ranked.  Otherwise Spark would sort
+    every row once more ahead of the exchange, in tasks as large as the files' splits, to drop
+    the few repeats early.
     """
     w = Window.partitionBy("order_id").orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return df.repartition("order_id").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def fix_negative_quantity(df: DataFrame, enabled: bool = True) -> DataFrame:

@@ -35,7 +35,7 @@ from orderlens.plans import history
 from orderlens.plans.fact_build import FactBuild, build_fact
 from orderlens.plans.totals import day_totals
 from orderlens.schema import SOURCE_ORDER
-from orderlens.session import scratch_path, stage
+from orderlens.session import scratch_path, size_shuffles, stage
 from orderlens.sources import facts as io
 from orderlens.sources import raw as R
 
@@ -53,7 +53,7 @@ _lock = threading.RLock()
 _builds: dict[tuple[str, str], FactBuild] = {}
 _totals: dict[tuple[str, str], DataFrame] = {}
 _deduped: dict[tuple[str, str], DataFrame] = {}
-_raw: dict[tuple[str, str], DataFrame] = {}
+_raw: dict[tuple[str, str], tuple[DataFrame, int]] = {}
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -61,13 +61,18 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw export, re-laid out once per session if its scan cannot be split."""
+    """The raw export, re-laid out once per session if its scan cannot be split.
+
+    The session's shuffles are sized for it.
+    """
     key = _key(spark, source_dir)
     with _lock:
         if key not in _raw:
             df = R.read_order_export(spark, f"{source_dir.rstrip('/')}/order_export.parquet")
-            _raw[key] = R.splittable_copy(df, scratch_path(spark, "raw"))
-        return _raw[key]
+            _raw[key] = R.splittable_copy(df, scratch_path(spark, "raw")), df.count()
+        raw, rows = _raw[key]
+    size_shuffles(spark, rows)
+    return raw
 
 
 def typed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
