@@ -52,7 +52,6 @@ def dollars_sql(c: str) -> str:
 
 SUM_CENTS = "sum(CAST(rint(({c}) * 100.0) AS BIGINT))"
 FLAGGED_COGS = "sum(CASE WHEN return_flag = 1 THEN CAST(rint(cogs * 100.0) AS BIGINT) ELSE 0 END)"
-TOP_REASON = "coalesce(mode(CASE WHEN return_flag = 1 THEN return_reason END, true), '')"
 
 
 def sum_cents(c: str) -> str:
@@ -226,12 +225,22 @@ def seasonal_drops(monthly: DataFrame, cfg: AnalysisConfig | None = None, by: Ke
 def top_return_reason(fact: DataFrame, by: Keys = ()) -> DataFrame:
     """Per category, the most frequent reason among returned rows (ties to the
     smallest text; '' when none)."""
-    return (
-        fact.where(E("category IS NOT NULL"))
-        .groupBy(*by, "category")
-        .agg(E("CAST(sum(return_flag) AS BIGINT) AS returned_orders"),
-             E(f"{TOP_REASON} AS top_return_reason"))
-    )
+    return sums_with_top_reason(fact.where(E("category IS NOT NULL")), [*by, "category"],
+                                ["CAST(sum(return_flag) AS BIGINT) AS returned_orders"])
+
+
+def sums_with_top_reason(orders: DataFrame, keys: Keys, measures: Sequence[str]) -> DataFrame:
+    """Per ``keys`` the ``measures``, which must be sums or counts, and ``top_return_reason``.
+
+    Orders are first added up per reason.  Aggregating them to a mode at once would make
+    Spark sort every order as soon as there are more than a few groups.
+    """
+    names = [m.rsplit(" AS ", 1)[1] for m in measures]
+    per_reason = orders.groupBy(*keys, E("CASE WHEN return_flag = 1 THEN return_reason END").alias("_reason")) \
+        .agg(*[E(m) for m in measures], E("count(1) AS _reason_orders"))
+    top = "min_by(_reason, struct(-_reason_orders, _reason)) FILTER (WHERE _reason IS NOT NULL)"
+    return per_reason.groupBy(*keys).agg(*[E(f"sum({n}) AS {n}") for n in names],
+                                         E(f"coalesce({top}, '') AS top_return_reason"))
 
 
 RETURN_MEASURES = (
@@ -248,12 +257,9 @@ def category_performance(fact: DataFrame, cfg: AnalysisConfig | None = None, by:
     """Per category: revenue, profit, returns, discount and return cost, with the
     share of all categories' net revenue; ``low_volume`` flags small ones."""
     cfg = cfg or AnalysisConfig()
-    agg = (
-        fact.where(E("category IS NOT NULL"))
-        .groupBy(*by, "category")
-        .agg(*[E(x) for x in (*RETURN_MEASURES, "avg(discount_pct) AS avg_discount_pct",
-                              f"{TOP_REASON} AS top_return_reason")])
-    )
+    agg = sums_with_top_reason(
+        fact.where(E("category IS NOT NULL")), [*by, "category"],
+        [*RETURN_MEASURES, "sum(discount_pct) AS _discounts", "count(discount_pct) AS _discounted"])
     return _select(agg, by, [
         "category",
         "CAST(orders AS BIGINT) AS orders",
@@ -262,7 +268,7 @@ def category_performance(fact: DataFrame, cfg: AnalysisConfig | None = None, by:
         f"{dollars_sql('_refunded')} AS refunded",
         f"{dollars_sql('_writeoff')} AS writeoff",
         "returned_orders",
-        "avg_discount_pct",
+        f"{ratio_sql('_discounts', '_discounted')} AS avg_discount_pct",
         "top_return_reason",
         f"{dollars_sql('_refunded + _writeoff')} AS returns_cost",
         f"{ratio_sql('_net', f'sum(_net) {over(by)}', 100.0)} AS net_revenue_share_pct",
@@ -346,12 +352,9 @@ def regional_share_shift(regions: DataFrame, cfg: AnalysisConfig | None = None,
 
 def product_returns(fact: DataFrame, by: Keys = ()) -> DataFrame:
     """Per (product id, name, category): orders, units, revenue and return cost."""
-    agg = (
-        fact.where(E("product_name IS NOT NULL AND category IS NOT NULL"))
-        .groupBy(*by, "product_id", "product_name", "category")
-        .agg(*[E(x) for x in (*RETURN_MEASURES, "sum(quantity) AS units",
-                              f"{TOP_REASON} AS top_return_reason")])
-    )
+    agg = sums_with_top_reason(
+        fact.where(E("product_name IS NOT NULL AND category IS NOT NULL")),
+        [*by, "product_id", "product_name", "category"], [*RETURN_MEASURES, "sum(quantity) AS units"])
     return _select(agg, by, [
         "product_id", "product_name", "category",
         "CAST(orders AS BIGINT) AS orders",

@@ -1,7 +1,8 @@
 """Steps over every order hold no more per task as the table grows."""
 
-from helpers import typed_orders
+from helpers import fact_rows, typed_orders
 from orderlens.operators import cleaning as C
+from orderlens.operators import metrics as M
 from orderlens.session import ROWS_PER_TASK, size_shuffles
 
 
@@ -28,3 +29,13 @@ def test_keeping_first_rows_sorts_once_after_the_exchange(spark):
     steps = plan(C.dedupe_keep_first(rows))
     exchange = next(i for i, line in enumerate(steps) if "Exchange" in line)
     assert [i < exchange for i, line in enumerate(steps) if "Sort [" in line] == [True]
+
+
+def test_reasons_are_counted_before_the_most_frequent_is_chosen(spark):
+    reasons = ["Worn", "Late", "Late", "Bent", "Bent", None]
+    fact = fact_rows(spark, [{"returned": True, "return_reason": r} for r in reasons] + [{"product_id": "K8", "return_reason": "Late"}])
+    products = M.product_returns(fact)
+    assert {r.product_id: (r.orders, r.returned_orders, r.top_return_reason) for r in products.collect()} == {
+        "K7": (6, 6, "Bent"), "K8": (1, 0, "")}
+    first = [line for line in plan(products) if "Aggregate(" in line][-1]
+    assert " HashAggregate(" in first
