@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+# Quoted fields may hold line breaks, so one task reads a whole file: about 50 MB of orders.
+ROWS_PER_FILE = 250_000
+
+
 def write_text_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed, comma-separated text with no index column.
 
@@ -17,6 +21,7 @@ def write_text_csv(df: DataFrame, path: str) -> None:
     """
     (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -29,7 +34,7 @@ def write_text_csv(df: DataFrame, path: str) -> None:
 
 
 def write_raw_csv(raw: DataFrame, path: str) -> None:
-    """Write a raw order export as headed CSV files (one per task)."""
+    """Write a raw order export as headed CSV files of at most ``ROWS_PER_FILE`` rows."""
     out = raw
     if "ingested_at" in raw.columns:
         out = raw.withColumn("ingested_at", F.date_format("ingested_at", TIMESTAMP_FORMAT))

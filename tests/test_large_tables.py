@@ -4,6 +4,7 @@ from helpers import fact_rows, typed_orders
 from orderlens.operators import cleaning as C
 from orderlens.operators import metrics as M
 from orderlens.session import ROWS_PER_TASK, size_shuffles
+from orderlens.sources import csv_export
 
 
 def plan(df):
@@ -39,3 +40,9 @@ def test_reasons_are_counted_before_the_most_frequent_is_chosen(spark):
         "K7": (6, 6, "Bent"), "K8": (1, 0, "")}
     first = [line for line in plan(products) if "Aggregate(" in line][-1]
     assert " HashAggregate(" in first
+
+
+def test_csv_text_is_split_into_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "ROWS_PER_FILE", 2)
+    csv_export.write_text_csv(spark.range(5).coalesce(1), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
