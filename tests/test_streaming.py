@@ -2,19 +2,11 @@
 
 import datetime as dt
 
+from helpers import export_rows
 from orderlens.schema import RAW_TEXT_SCHEMA
 from orderlens.streaming import orders as S
 
 
-def export_rows(name, landed, orders):
-    base = {"customer_id": "C7", "customer_region": "Lakes", "product_id": "P3", "product_name": "Kettle",
-            "category": "Kitchen", "unit_cost": "4", "discount_pct": "0", "returned": "no", "return_reason": None,
-            "export_file": name, "ingested_at": landed}
-    rows = [base | {"line_no": i, "order_id": o, "order_date": day, "quantity": q, "unit_price": price}
-            for i, (o, day, q, price) in enumerate(orders)]
-    return [tuple(row[f] for f in RAW_TEXT_SCHEMA.fieldNames()) for row in rows]
-
-
 def test_daily_totals_stay_the_same_when_a_batch_runs_again(spark, tmp_path):
     landing, paths = str(tmp_path / "landing"), S.StreamPaths(str(tmp_path / "tables"))
     files = [
@@ -43,3 +35,14 @@ def test_daily_totals_stay_the_same_when_a_batch_runs_again(spark, tmp_path):
 
 def test_tables_never_written_are_empty(spark, tmp_path):
     assert S.daily_sales_table(spark, S.StreamPaths(str(tmp_path / "none"))).count() == 0
+
+
+def test_order_ids_are_kept_outside_the_heap(spark, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    landing, paths = str(tmp_path / "landing"), S.StreamPaths(str(tmp_path / "tables"))
+    rows = export_rows("a", dt.datetime(2024, 5, 2), [("S1", "2024-05-01", "2", "10.50")])
+    spark.createDataFrame(rows, RAW_TEXT_SCHEMA).coalesce(1).write.parquet(landing)
+    S.start_ingest(spark, landing, paths).awaitTermination()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "tables/_checkpoints/ingest/offsets/0").read_text()
+    assert spark.conf.get(setting, None) == before
