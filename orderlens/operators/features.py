@@ -11,6 +11,9 @@ from orderlens.functions import exprs as X
 from orderlens.schema import FACT_COLUMNS
 from orderlens.session import bounded_broadcast
 
+# Orders of one customer that one task can take in while it joins them.
+MANY_ORDERS = 20_000
+
 
 def money_features(df: DataFrame) -> DataFrame:
     """Return flag and money columns, computed from unrounded values and rounded
@@ -63,14 +66,14 @@ def sku_return_rates(df: DataFrame) -> DataFrame:
     )
 
 
-def with_sku_return_rate(df: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+def with_sku_return_rate(df: DataFrame, broadcast_limit: int | None = None, orders: DataFrame | None = None) -> DataFrame:
     """Carry each product's return rate on every row of that product.
 
-    The rate table is a partial aggregation (one row per product).  With
-    ``broadcast_limit`` it is broadcast when it has at most that many rows, so
+    The rate table is a partial aggregation (one row per product) of ``orders``, by default
+    ``df`` itself.  With ``broadcast_limit`` it is broadcast when it has at most that many rows, so
     the order rows are not shuffled; otherwise the join shuffles both sides.
     """
-    rates = sku_return_rates(df).select("product_id", "sku_return_rate")
+    rates = sku_return_rates(df if orders is None else orders).select("product_id", "sku_return_rate")
     if broadcast_limit:
         rates = bounded_broadcast(rates, broadcast_limit)
     return df.join(rates, on="product_id", how="left")
@@ -81,14 +84,14 @@ def snapshot_date(df: DataFrame) -> DataFrame:
     return df.agg(F.max("order_date").alias("_snapshot"))
 
 
-def customer_rfm(df: DataFrame) -> DataFrame:
-    """Per customer: first and last order, order count (returns included), spend,
+def customer_recency(df: DataFrame, *more: Column) -> DataFrame:
+    """Per customer: first and last order, order count (returns included), ``more`` aggregates,
     and recency and tenure in days up to the latest order date of the input."""
     per_customer = df.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
         F.count(F.lit(1)).alias("n_orders"),
-        X.dollars(X.sum_cents("net_revenue")).alias("monetary"),
+        *more,
     )
     return (
         per_customer.crossJoin(F.broadcast(snapshot_date(df)))
@@ -100,6 +103,11 @@ def customer_rfm(df: DataFrame) -> DataFrame:
     )
 
 
+def customer_rfm(df: DataFrame) -> DataFrame:
+    """The figures of :func:`customer_recency` with each customer's spend."""
+    return customer_recency(df, X.dollars(X.sum_cents("net_revenue")).alias("monetary"))
+
+
 def segment_label(cfg: SegmentConfig | None = None) -> Column:
     """The first matching segment rule for n_orders, recency_days, tenure_days."""
     cfg = cfg or SegmentConfig()
@@ -125,21 +133,27 @@ def with_segments(df: DataFrame, cfg: SegmentConfig | None = None,
                   broadcast_limit: int | None = None) -> DataFrame:
     """Put each customer's segment on every one of its orders.
 
-    A shuffle join on customer id meets a customer with a huge share of all
-    orders; adaptive execution splits that skewed partition.  With
-    ``broadcast_limit`` a small enough segment table is broadcast instead.
+    With ``broadcast_limit`` a small enough segment table is broadcast.  Otherwise orders
+    are exchanged by customer id, except those of customers with more than
+    ``MANY_ORDERS``: they would all meet in one task.  Such customers are few, so their
+    segments are broadcast and their orders stay where they are.
     """
-    segs = segment_customers(customer_rfm(df), cfg).select("customer_id", "customer_segment")
-    if broadcast_limit:
-        segs = bounded_broadcast(segs, broadcast_limit)
-    return df.join(segs, on="customer_id", how="left")
+    segs = segment_customers(customer_recency(df), cfg)
+    labels = segs.select("customer_id", "customer_segment")
+    if broadcast_limit and labels.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        return df.join(F.broadcast(labels), on="customer_id", how="left")
+    large = F.broadcast(segs.where(F.col("n_orders") > MANY_ORDERS).select("customer_id", "customer_segment"))
+    stay = df.join(large, on="customer_id")
+    move = df.join(large, on="customer_id", how="left_anti").join(labels, on="customer_id", how="left")
+    return stay.unionByName(move)
 
 
 def fact_rows(clean: DataFrame, seg_cfg: SegmentConfig | None = None,
               broadcast_limit: int | None = None) -> DataFrame:
     """Cleaned orders to fact rows: the 27 fact columns, then any extra columns."""
-    df = money_features(calendar_features(clean))
-    df = with_sku_return_rate(df, broadcast_limit)
-    df = with_segments(df, seg_cfg, broadcast_limit)
+    # Segments first: if orders are exchanged for them, the derived columns needn't travel.
+    df = with_segments(clean, seg_cfg, broadcast_limit)
+    df = with_sku_return_rate(df, broadcast_limit, clean)
+    df = money_features(calendar_features(df))
     extra = [c for c in clean.columns if c not in set(FACT_COLUMNS)]
     return df.select(*FACT_COLUMNS, *extra)

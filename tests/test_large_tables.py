@@ -1,16 +1,34 @@
 """Steps over every order hold no more per task as the table grows."""
 
+from contextlib import contextmanager
+
 from helpers import fact_rows, typed_orders
 from orderlens.operators import cleaning as C
+from orderlens.operators import features as Fe
 from orderlens.operators import metrics as M
 from orderlens.session import ROWS_PER_TASK, size_shuffles
 from orderlens.sources import csv_export
+from pyspark.sql import functions as F
 
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+@contextmanager
+def exchanges_as_planned(spark):
+    """Small tables are exchanged like large ones: no join is turned into a broadcast, no partitions are merged."""
+    values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_shuffles_are_sized_by_rows_and_never_lowered(spark):
     setting = "spark.sql.shuffle.partitions"
     before = spark.conf.get(setting)
@@ -46,3 +64,13 @@ def test_csv_text_is_split_into_files_of_bounded_size(spark, tmp_path, monkeypat
     monkeypatch.setattr(csv_export, "ROWS_PER_FILE", 2)
     csv_export.write_text_csv(spark.range(5).coalesce(1), str(tmp_path / "out"))
     assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+
+
+def test_orders_of_a_large_customer_do_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(Fe, "MANY_ORDERS", 5, raising=False)
+    rows = typed_orders(spark, [{"customer_id": "shop"}] * 12 + [{"customer_id": "C2"}, {"customer_id": "C3"}]).repartition(4, "order_id")
+    with exchanges_as_planned(spark):
+        got = Fe.with_segments(rows, broadcast_limit=1).select("order_id", "customer_id", "customer_segment", F.spark_partition_id().alias("task")).collect()
+    assert len({r.task for r in got if r.customer_id == "shop"}) > 1
+    assert sorted((r.order_id, r.customer_segment) for r in got) == sorted(
+        (r.order_id, r.customer_segment) for r in Fe.with_segments(rows, broadcast_limit=10).collect())
