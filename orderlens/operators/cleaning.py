@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from orderlens.config import CleaningConfig
 from orderlens.functions import exprs as X
 from orderlens.schema import AUDIT_COLUMNS, CLEAN_COLUMNS, SOURCE_ORDER
+from orderlens.session import scratch_path, stage
 
 # Step numbers used in ``_drop_step``.
 PRICE_STEP = 6
@@ -37,6 +38,9 @@ REGION_STEP = 7
 
 UNRECOVERABLE_KEYS = ("order_id", "customer_id", "product_id", "quantity", "unit_cost")
 
+# Repeated order ids whose hashes are broadcast, about 50 bytes each.
+REPEATED_ORDERS = 4_000_000
+
 _DROP = "_drop_step"
 
 
@@ -73,6 +77,23 @@ def dedupe_keep_first(df: DataFrame, order_by: Sequence[str] = SOURCE_ORDER) ->
     return df.repartition("order_id").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def dedupe_few_repeats(df: DataFrame, order_by: Sequence[str] = SOURCE_ORDER) -> DataFrame:
+    """The rows of :func:`dedupe_keep_first`, exchanging only orders that occur more than once.
+
+    Order ids are counted first.  The hashes of repeated ones tell which rows must be compared; a
+    hash shared by chance only sends an order there that needn't go.  With more than
+    ``REPEATED_ORDERS`` of them every row is exchanged.
+    """
+    spark = df.sparkSession
+    counts = df.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = stage(counts.where("_n > 1").select(F.xxhash64("order_id").alias("_hash")), scratch_path(spark, "repeated"))
+    if repeated.count() > REPEATED_ORDERS:
+        return dedupe_keep_first(df, order_by)
+    same = F.xxhash64("order_id") == F.col("_hash")
+    once = df.join(F.broadcast(repeated), same, "left_anti")
+    return once.unionByName(dedupe_keep_first(df.join(F.broadcast(repeated), same, "left_semi"), order_by))
+
+
 def fix_negative_quantity(df: DataFrame, enabled: bool = True) -> DataFrame:
     """``quantity_adjusted`` marks negatives; quantity becomes a whole number,
     its absolute value when enabled, cut toward zero."""
@@ -324,7 +345,7 @@ def valid_rows(typed: DataFrame) -> DataFrame:
 
 
 def dedupe(valid: DataFrame, cfg: CleaningConfig, order_by: Sequence[str] = SOURCE_ORDER) -> DataFrame:
-    return dedupe_keep_first(valid, order_by) if cfg.drop_duplicate_keys else valid
+    return dedupe_few_repeats(valid, order_by) if cfg.drop_duplicate_keys else valid
 
 
 def live_orders(tagged: DataFrame, extra: Sequence[str] | None = None) -> DataFrame:

@@ -74,3 +74,17 @@ def test_orders_of_a_large_customer_do_not_meet_in_one_task(spark, monkeypatch):
     assert len({r.task for r in got if r.customer_id == "shop"}) > 1
     assert sorted((r.order_id, r.customer_segment) for r in got) == sorted(
         (r.order_id, r.customer_segment) for r in Fe.with_segments(rows, broadcast_limit=10).collect())
+
+
+def test_only_repeated_orders_are_exchanged(spark):
+    rows = typed_orders(spark, [{"order_id": "A", "quantity": 1.0}, {"order_id": "A", "quantity": 2.0}] + [{}] * 20).coalesce(1)
+    with exchanges_as_planned(spark):
+        got = C.dedupe(rows, C.CleaningConfig()).select("order_id", "quantity", F.spark_partition_id().alias("task")).collect()
+    assert len(got) == 21 and [r.quantity for r in got if r.order_id == "A"] == [1.0]
+    assert len({r.task for r in got if r.order_id != "A"}) == 1
+
+
+def test_many_repeated_orders_are_all_exchanged(spark, monkeypatch):
+    monkeypatch.setattr(C, "REPEATED_ORDERS", 1)
+    rows = typed_orders(spark, [{"order_id": o, "quantity": q} for q in (1.0, 2.0) for o in "ABC"])
+    assert sorted((r.order_id, r.quantity) for r in C.dedupe(rows, C.CleaningConfig()).collect()) == [("A", 1.0), ("B", 1.0), ("C", 1.0)]
