@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import exprs as X
+from orderlens.session import scratch_path, stage
 
 DIMENSIONS = ("category", "product_id", "customer_region", "customer_segment", "order_year_month")
 # A hotspot has so many orders, returns so many percent of them, and lies so many standard
@@ -68,8 +69,9 @@ def return_hotspots(fact: DataFrame) -> DataFrame:
     ``excess_cost`` is what their returns cost beyond the company's share of returns.
     Only slices large and bad enough are compared with their surroundings.
     """
-    slices = slice_totals(fact)
-    hot = slices.where((F.col("orders") >= MIN_ORDERS) & (100 * F.col("returned_orders") >= MIN_RETURN_PCT * F.col("orders")))
+    # Both sides of the comparison need these slices, so they are counted once.
+    slices = stage(slice_totals(fact).where(F.col("orders") >= MIN_ORDERS), scratch_path(fact.sparkSession, "slices"))
+    hot = slices.where(100 * F.col("returned_orders") >= MIN_RETURN_PCT * F.col("orders"))
 
     def without(column: str) -> Column:
         free = F.col(column).isNotNull()
@@ -78,7 +80,7 @@ def return_hotspots(fact: DataFrame) -> DataFrame:
         return F.when(free, F.struct(*[F.lit(None).cast("string").alias(c) if c == column else F.col(c) for c in DIMENSIONS]))
 
     around = hot.withColumn("_broader", F.explode(F.array_compact(F.array(*[without(c) for c in DIMENSIONS]))))
-    broader = slices.where(F.col("orders") >= MIN_ORDERS).select(
+    broader = slices.select(
         *[F.col(c).alias(f"_{c}") for c in DIMENSIONS], F.col("orders").alias("_n"), F.col("returned_orders").alias("_r"))
     same = F.lit(True)
     for c in DIMENSIONS:

@@ -6,6 +6,7 @@ from helpers import fact_rows, typed_orders
 from orderlens.operators import cleaning as C
 from orderlens.operators import features as Fe
 from orderlens.operators import metrics as M
+from orderlens.operators.hotspots import return_hotspots
 from orderlens.session import ROWS_PER_TASK, size_shuffles
 from orderlens.sources import csv_export
 from pyspark.sql import functions as F
@@ -88,3 +89,8 @@ def test_many_repeated_orders_are_all_exchanged(spark, monkeypatch):
     monkeypatch.setattr(C, "REPEATED_ORDERS", 1)
     rows = typed_orders(spark, [{"order_id": o, "quantity": q} for q in (1.0, 2.0) for o in "ABC"])
     assert sorted((r.order_id, r.quantity) for r in C.dedupe(rows, C.CleaningConfig()).collect()) == [("A", 1.0), ("B", 1.0), ("C", 1.0)]
+
+
+def test_slices_are_counted_once_for_both_sides_of_their_comparison(spark):
+    found = return_hotspots(fact_rows(spark, [{}]))
+    assert sum("Expand" in line for line in plan(found)) <= 1
