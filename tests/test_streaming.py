@@ -46,3 +46,13 @@ def test_order_ids_are_kept_outside_the_heap(spark, tmp_path):
     S.start_ingest(spark, landing, paths).awaitTermination()
     assert "RocksDBStateStoreProvider" in (tmp_path / "tables/_checkpoints/ingest/offsets/0").read_text()
     assert spark.conf.get(setting, None) == before
+
+
+def test_orders_seen_once_are_not_exchanged(spark):
+    rows = export_rows("a", dt.datetime(2024, 5, 2), [("S1", "2024-05-01", "2", "10.50"), ("S1", "2024-05-01", "3", "10.50"),
+                                                      *[(f"T{i}", "2024-05-01", "1", "8") for i in range(20)]])
+    marked = S.mark_orders(S.tag_rows(spark.createDataFrame(rows, RAW_TEXT_SCHEMA).coalesce(1)))
+    assert [r.order_id for r in marked.where("part = 'key'").collect()] == ["S1"]
+    found = {(r.order_id, r.quantity): (r.reason, r.repeated) for r in S.resolve_batch(marked).collect()}
+    assert found.pop(("S1", 3.0)) == ("repeated_order", True)
+    assert len(found) == 21 and set(found.values()) == {(None, False)}
