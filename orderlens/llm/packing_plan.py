@@ -56,31 +56,80 @@ def _exchange(full: Filling, thin: Filling, capacity: int) -> tuple[int, Filling
     return best
 
 
+@lru_cache(maxsize=200_000)
+def _sums(filling: Filling) -> tuple[int, int]:
+    """The lengths of single pieces, and of pairs, as the set bits of two numbers."""
+    one = two = 0
+    for n in filling:
+        one |= 1 << n
+    for a, b in combinations(filling, 2):
+        two |= 1 << a + b
+    return one, two
+
+
+@lru_cache(maxsize=200_000)
+def _takes(full: Filling, capacity: int) -> tuple[int, int]:
+    """Lengths, as set bits, of a piece and of a pair that ``full`` can take in an exchange."""
+    one, two = _sums(full)
+    back_for_one, back_for_two = 1 | one | two, 1 | one
+    room = capacity - sum(full)
+    for_one, for_two = back_for_one << 1, back_for_two << 1
+    # Spread every bit over the next ``room`` ones, doubling the width each time.
+    reach = 1
+    while reach < room:
+        more = min(reach, room - reach)
+        for_one, for_two, reach = for_one | for_one << more, for_two | for_two << more, reach + more
+    return for_one, for_two
+
+
+def _helps(thin: Filling, takes: tuple[int, int]) -> bool:
+    one, two = _sums(thin)
+    return bool(one & takes[0] or two & takes[1])
+
+
+def _times(plan: Counter[Filling], full: Filling, thin: Filling) -> int:
+    """How many pairs of these sequences there are."""
+    return plan[thin] // 2 if full == thin else min(plan[full], plan[thin])
+
+
+def _step(plan: Counter[Filling], capacity: int) -> tuple[Filling, Filling] | None:
+    """The thinnest sequence that can give, and the one that can take from it most often; the fullest of these."""
+    loose = sorted((f for f in plan if sum(f) < capacity), key=lambda f: (sum(f), f))
+    # What any sequence from each place on can take, so most thin ones are passed over at once.
+    any_takes, rest = [], (0, 0)
+    for full in reversed(loose):
+        takes = _takes(full, capacity)
+        rest = rest[0] | takes[0], rest[1] | takes[1]
+        any_takes.append(rest)
+    for i, thin in enumerate(loose):
+        if _helps(thin, any_takes[-1 - i]):
+            able = [full for full in reversed(loose[i:]) if _times(plan, full, thin) and _helps(thin, _takes(full, capacity))]
+            if able:
+                return max(able, key=lambda full: _times(plan, full, thin)), thin
+    return None
+
+
 def _after(filling: Filling, less: Filling, more: Filling) -> Filling:
     left = Counter(filling)
     left.subtract(less)
     return tuple(sorted([*left.elements(), *more], reverse=True))
 
 
-def empty_sequences(plan: Counter[Filling], capacity: int, most_steps: int = 2_000) -> Counter[Filling]:
+def empty_sequences(plan: Counter[Filling], capacity: int) -> Counter[Filling]:
     """Local search: exchange pieces so that full sequences get fuller and thin ones empty.
 
-    Each step raises the sum of squared fills.  It ends when no fewer sequences could
-    hold the tokens, when no exchange helps, or after ``most_steps`` steps.
+    Each step raises the sum of squared fills, so the search ends: when no fewer sequences
+    could hold the tokens, or when no exchange between any two sequences helps.
     """
     plan = Counter(plan)
     least = -(-sum(sum(f) * k for f, k in plan.items()) // capacity)
-    for _ in range(most_steps):
-        if plan.total() <= least:
-            break
-        loose = sorted((f for f in plan if sum(f) < capacity), key=lambda f: (sum(f), f))[:64]
-        step = next(((full, thin, found) for i, thin in enumerate(loose)
-                     for full in reversed(loose[i:]) if full != thin or plan[thin] > 1
-                     if (found := _exchange(full, thin, capacity))), None)
+    while plan.total() > least:
+        step = _step(plan, capacity)
         if step is None:
             break
-        full, thin, (_, given, taken) = step
-        times = plan[thin] // 2 if full == thin else min(plan[full], plan[thin])
+        full, thin = step
+        _, given, taken = _exchange(full, thin, capacity)
+        times = _times(plan, full, thin)
         plan.subtract({full: times})
         plan.subtract({thin: times})
         plan[_after(full, taken, given)] += times

@@ -36,6 +36,12 @@ def test_exchanges_empty_a_sequence():
     assert empty_sequences(loose, 10).total() == 2
 
 
+def test_exchanges_are_sought_among_all_sequences():
+    # The 4 fits nowhere until it takes the place of the 3, which then fits beside any of the 70 pairs.
+    plan = {(500 + i, 497 - i): 1 for i in range(70)} | {(990, 5, 3): 1, (4,): 1}
+    assert empty_sequences(plan, 1000).total() == 71
+
+
 def test_empty_table(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame([], "doc_id long, text string")
