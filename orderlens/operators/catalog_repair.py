@@ -30,13 +30,14 @@ def repaired_orders(typed: DataFrame, catalog: DataFrame, order_by: Sequence[str
 
     The first usable row of each order counts, as in cleaning, but after filling.  ``recovered``
     marks orders of which cleaning keeps no row without the catalogue.  Both outcomes
-    come from one aggregation by order id.
+    come from one aggregation by order id.  Rows are dealt out before it, so that only
+    shuffled tasks, which stay the same size, sort them.
     """
     filled = fill_from_catalog(typed, catalog).where(~unrecoverable() & F.col("order_date").isNotNull())
     row = F.struct("product_id", *FILLED, *FILLED.values())
     # Struct comparison puts nulls first; a leading flag puts them last, as in cleaning.
     position = F.struct(*[part for c in order_by for part in (F.col(c).isNull(), F.col(c))])
-    orders = filled.groupBy("order_id").agg(
+    orders = filled.repartition("order_id").groupBy("order_id").agg(
         F.min_by(row, position).alias("_row"), F.bool_and("cost_filled").alias("recovered"))
     return orders.select("order_id", "_row.*", "recovered").where(" OR ".join(FILLED.values())).select(
         "order_id", "product_id", "product_name", "category", "unit_cost", *FILLED.values(), "recovered")

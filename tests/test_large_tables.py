@@ -6,6 +6,7 @@ from helpers import fact_rows, typed_orders
 from orderlens.operators import cleaning as C
 from orderlens.operators import features as Fe
 from orderlens.operators import metrics as M
+from orderlens.operators.catalog_repair import repaired_orders
 from orderlens.operators.hotspots import return_hotspots
 from orderlens.session import ROWS_PER_TASK, size_shuffles
 from orderlens.sources import csv_export
@@ -94,3 +95,10 @@ def test_many_repeated_orders_are_all_exchanged(spark, monkeypatch):
 def test_slices_are_counted_once_for_both_sides_of_their_comparison(spark):
     found = return_hotspots(fact_rows(spark, [{}]))
     assert sum("Expand" in line for line in plan(found)) <= 1
+
+
+def test_catalogue_repairs_sort_orders_after_the_exchange(spark):
+    catalog = spark.createDataFrame([("K7", 25.0, "Kettle", "Kitchen")], "product_id string, unit_cost double, product_name string, category string")
+    steps = plan(repaired_orders(typed_orders(spark, [{"unit_cost": None}]), catalog))
+    exchange = next(i for i, line in enumerate(steps) if "Exchange hashpartitioning(order_id" in line)
+    assert all(i < exchange for i, line in enumerate(steps) if "Sort [" in line)
