@@ -229,8 +229,10 @@ def inject_defects(text_orders: DataFrame, fraction: float = 0.032, seed: int =
         "defect", F.when(d == "duplicate_row", F.lit(None).cast("string")).otherwise(d)
     )
     copies = changed.where(d == "duplicate_row")
-    touched_keys = hit.select(key)
-    untouched = text_orders.join(touched_keys, on=key, how="left_anti") \
+    # The chosen rows come first by hash and key, so the last of them tells all others apart without a join by key.
+    place = F.struct(hash63(seed, "defect", key).alias("h"), F.col(key).alias("k"))
+    last = hit.agg(F.max(place).alias("_last"))
+    untouched = text_orders.crossJoin(F.broadcast(last)).where(F.col("_last").isNull() | (place > F.col("_last"))) \
         .withColumn("defect", F.lit(None).cast("string"))
     cols = [*REQUIRED_RAW_COLUMNS, "defect"]
     return untouched.select(cols).unionByName(originals.select(cols)).unionByName(copies.select(cols))

@@ -8,6 +8,7 @@ from orderlens.operators import features as Fe
 from orderlens.operators import metrics as M
 from orderlens.operators.catalog_repair import repaired_orders
 from orderlens.operators.hotspots import return_hotspots
+from orderlens.operators.sampling import inject_defects, orders_as_text
 from orderlens.session import ROWS_PER_TASK, size_shuffles
 from orderlens.sources import csv_export
 from pyspark.sql import functions as F
@@ -102,3 +103,12 @@ def test_catalogue_repairs_sort_orders_after_the_exchange(spark):
     steps = plan(repaired_orders(typed_orders(spark, [{"unit_cost": None}]), catalog))
     exchange = next(i for i, line in enumerate(steps) if "Exchange hashpartitioning(order_id" in line)
     assert all(i < exchange for i, line in enumerate(steps) if "Sort [" in line)
+
+
+def test_untouched_orders_are_not_exchanged_to_inject_defects(spark):
+    text = orders_as_text(typed_orders(spark, [{}] * 100))
+    with exchanges_as_planned(spark):
+        out = inject_defects(text, 0.2)
+        assert not any("SortMergeJoin" in line for line in plan(out))
+        rows = out.collect()
+    assert len(rows) == 102 and sum(r.defect is not None for r in rows) == 20
