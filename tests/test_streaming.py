@@ -56,3 +56,21 @@ def test_orders_seen_once_are_not_exchanged(spark):
     found = {(r.order_id, r.quantity): (r.reason, r.repeated) for r in S.resolve_batch(marked).collect()}
     assert found.pop(("S1", 3.0)) == ("repeated_order", True)
     assert len(found) == 21 and set(found.values()) == {(None, False)}
+
+
+def test_order_is_accepted_once_when_a_file_arrives_late(spark, tmp_path):
+    landing, paths = str(tmp_path / "landing"), S.StreamPaths(str(tmp_path / "tables"))
+    # Made-up files; the second one carries an earlier landing time than the first.
+    for name, day, quantity in (("b", 3, "2"), ("a", 2, "5")):
+        rows = export_rows(name, dt.datetime(2024, 5, day), [("S1", "2024-05-01", quantity, "10.50")])
+        spark.createDataFrame(rows, RAW_TEXT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        S.start_ingest(spark, landing, paths).awaitTermination()
+    assert [r.quantity for r in S.accepted_orders(spark, paths).collect()] == [2.0]
+    assert [r.reason for r in S.quarantined_rows(spark, paths).collect()] == ["repeated_order"]
+    assert {r.export_file: r.repeated_order_rows for r in S.file_quality_table(spark, paths).collect()} == {"a": 1, "b": 0}
+
+
+def test_orders_are_counted_without_sorting(spark):
+    rows = export_rows("a", dt.datetime(2024, 5, 2), [("S1", "2024-05-01", "2", "10.50")])
+    marked = S.mark_orders(S.tag_rows(spark.createDataFrame(rows, RAW_TEXT_SCHEMA)))
+    assert "Sort" not in marked._jdf.queryExecution().executedPlan().toString()
