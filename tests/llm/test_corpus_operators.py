@@ -66,10 +66,11 @@ def test_outliers_of_a_source_are_rejected_and_others_kept(spark):
 
 
 def test_robust_estimate_comes_near_the_smallest_determinant(spark):
-    # Made-up vectors: a compact cloud, and a third of all rows far off in one tight heap.
+    # Made-up vectors: a compact cloud, and a third as many rows in one tight heap, so far off that
+    # the cloud alone has the smallest determinant, however the random vectors are drawn.
     rng = np.random.default_rng(2)
     cloud = rng.multivariate_normal([0, 0, 0, 0], np.eye(4) + 0.5, 30)
-    heap = rng.normal(6, 0.2, (10, 4))
+    heap = rng.normal(20, 0.2, (10, 4))
     z = np.concatenate([cloud, heap])
     rules = QualityRules(min_group=1, kept_share=0.75, spread_floor=(1e-4,) * 4, settled=1e-6)
     vectors = spark.createDataFrame([("g", *map(float, row)) for row in z], ["g", *STATISTICS])
@@ -84,7 +85,7 @@ def test_robust_estimate_comes_near_the_smallest_determinant(spark):
                 return np.linalg.slogdet(spread)[1]
             rows = closest
 
-    best = min(settle(np.sort(rng.choice(40, 30, replace=False))) for _ in range(300))
+    best = min(settle(rows) for rows in [np.arange(30), *(np.sort(rng.choice(40, 30, replace=False)) for _ in range(300))])
     assert best - 1e-6 <= got.log_det < best + 0.2 < np.linalg.slogdet(np.cov(z.T))[1] - 2
     assert np.allclose([got[f"m_{i}"] for i in range(4)], cloud.mean(0), atol=0.3)
 
