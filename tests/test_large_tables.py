@@ -9,7 +9,7 @@ from orderlens.operators import metrics as M
 from orderlens.operators.catalog_repair import repaired_orders
 from orderlens.operators.hotspots import return_hotspots
 from orderlens.operators.sampling import inject_defects, orders_as_text
-from orderlens.session import ROWS_PER_TASK, size_shuffles
+from orderlens.session import ROWS_PER_TASK, size_shuffles, stage
 from orderlens.sources import csv_export
 from pyspark.sql import functions as F
 
@@ -112,3 +112,9 @@ def test_untouched_orders_are_not_exchanged_to_inject_defects(spark):
         assert not any("SortMergeJoin" in line for line in plan(out))
         rows = out.collect()
     assert len(rows) == 102 and sum(r.defect is not None for r in rows) == 20
+
+
+def test_intermediate_tables_are_written_with_zstd(spark, tmp_path):
+    orders = typed_orders(spark, [{}, {}])
+    assert stage(orders, str(tmp_path / "orders")).count() == 2
+    assert all(path.name.endswith(".zstd.parquet") for path in (tmp_path / "orders").glob("part-*"))
