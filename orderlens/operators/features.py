@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 
 from orderlens.config import SegmentConfig
 from orderlens.functions import exprs as X
-from orderlens.schema import FACT_COLUMNS
-from orderlens.session import bounded_broadcast
+from orderlens.schema import FACT_COLUMNS, SEGMENTS
+from orderlens.session import bounded_broadcast, scratch_path, stage
 
 # Orders of one customer that one task can take in while it joins them.
 MANY_ORDERS = 20_000
 
+# Customers whose segments are broadcast as text, a character per place and PLACES for each
+# customer: about 130 MB, and as much again for those that share a place.
+CUSTOMERS_AS_TEXT = 16_000_000
+PLACES = 8
+PLACES_PER_TEXT = 256
+
 
 def money_features(df: DataFrame) -> DataFrame:
     """Return flag and money columns, computed from unrounded values and rounded
@@ -133,21 +139,53 @@ def with_segments(df: DataFrame, cfg: SegmentConfig | None = None,
                   broadcast_limit: int | None = None) -> DataFrame:
     """Put each customer's segment on every one of its orders.
 
-    With ``broadcast_limit`` a small enough segment table is broadcast.  Otherwise orders
+    With ``broadcast_limit`` a small enough segment table is broadcast, and the segments of up to
+    ``CUSTOMERS_AS_TEXT`` customers are broadcast as text, so orders stay where they are.  Otherwise orders
     are exchanged by customer id, except those of customers with more than
     ``MANY_ORDERS``: they would all meet in one task.  Such customers are few, so their
     segments are broadcast and their orders stay where they are.
     """
-    segs = segment_customers(customer_recency(df), cfg)
-    labels = segs.select("customer_id", "customer_segment")
-    if broadcast_limit and labels.limit(broadcast_limit + 1).count() <= broadcast_limit:
-        return df.join(F.broadcast(labels), on="customer_id", how="left")
+    segs = segment_customers(customer_recency(df), cfg).select("customer_id", "n_orders", "customer_segment")
+    labels = segs.drop("n_orders")
+    if broadcast_limit:
+        segs = stage(segs, scratch_path(df.sparkSession, "segments"))
+        labels, customers = segs.drop("n_orders"), segs.count()
+        if customers <= broadcast_limit:
+            return df.join(F.broadcast(labels), on="customer_id", how="left")
+        if customers <= CUSTOMERS_AS_TEXT:
+            return _with_segments_from_text(df, labels, customers)
     large = F.broadcast(segs.where(F.col("n_orders") > MANY_ORDERS).select("customer_id", "customer_segment"))
     stay = df.join(large, on="customer_id")
     move = df.join(large, on="customer_id", how="left_anti").join(labels, on="customer_id", how="left")
     return stay.unionByName(move)
 
 
+def _with_segments_from_text(df: DataFrame, labels: DataFrame, customers: int) -> DataFrame:
+    """Segments of many customers without an exchange of their orders.
+
+    A customer's id is hashed to a place in a text, and the digit there is its segment.  Customers
+    who find another one's segment at their place are broadcast by id.
+    """
+    place = F.pmod(F.xxhash64("customer_id"), F.lit(PLACES * customers))
+    text, at = F.floor(place / PLACES_PER_TEXT), (place % PLACES_PER_TEXT).cast("int")
+    names = F.array(*[F.lit(name) for name in SEGMENTS])
+    digits = labels.where("customer_id IS NOT NULL").groupBy(text.alias("_text"), at.alias("at")).agg(
+        F.min(F.array_position(names, F.col("customer_segment"))).cast("string").alias("digit"))
+    texts = digits.groupBy("_text").agg(F.array_sort(F.collect_list(F.struct("at", "digit"))).alias("_digits")).select(
+        "_text", F.aggregate("_digits", F.lit(""), lambda done, d: F.concat(F.rpad(done, d["at"], " "), d["digit"])).alias("_digits"))
+    texts = stage(texts, scratch_path(df.sparkSession, "segment-texts"))
+
+    def found(rows: DataFrame) -> DataFrame:
+        digit = F.substring("_digits", at + 1, F.lit(1)).try_cast("int")
+        return rows.withColumn("_text", text).join(F.broadcast(texts), on="_text", how="left") \
+            .withColumn("_found", F.try_element_at(names, digit)).drop("_text", "_digits")
+
+    others = stage(found(labels).where(~F.col("_found").eqNullSafe(F.col("customer_segment"))).drop("_found"),
+                   scratch_path(df.sparkSession, "segments-by-id"))
+    return found(df).join(F.broadcast(others), on="customer_id", how="left").withColumn(
+        "customer_segment", F.when(F.col("customer_id").isNotNull(), F.coalesce("customer_segment", "_found"))).drop("_found")
+
+
 def fact_rows(clean: DataFrame, seg_cfg: SegmentConfig | None = None,
               broadcast_limit: int | None = None) -> DataFrame:
     """Cleaned orders to fact rows: the 27 fact columns, then any extra columns."""

@@ -1,5 +1,6 @@
 """Steps over every order hold no more per task as the table grows."""
 
+import datetime as dt
 from contextlib import contextmanager
 
 from helpers import fact_rows, typed_orders
@@ -118,3 +119,22 @@ def test_intermediate_tables_are_written_with_zstd(spark, tmp_path):
     orders = typed_orders(spark, [{}, {}])
     assert stage(orders, str(tmp_path / "orders")).count() == 2
     assert all(path.name.endswith(".zstd.parquet") for path in (tmp_path / "orders").glob("part-*"))
+
+
+def test_orders_are_not_exchanged_for_the_segments_of_many_customers(spark, monkeypatch):
+    # Few places, so that many customers with different segments share one.
+    monkeypatch.setattr(Fe, "PLACES", 1, raising=False)
+    monkeypatch.setattr(Fe, "PLACES_PER_TEXT", 7, raising=False)
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=3 * i) for i in range(200)]
+    rows = typed_orders(spark, [{"customer_id": f"C{i % 120}" if i else None, "order_date": day} for i, day in enumerate(days)]).coalesce(1)
+    columns = ["order_id", "customer_id", "customer_segment"]
+    want = Fe.with_segments(rows, broadcast_limit=1000).select(columns).collect()
+    with exchanges_as_planned(spark):
+        got = Fe.with_segments(rows, broadcast_limit=10).select(*columns, F.spark_partition_id().alias("task")).collect()
+        monkeypatch.setattr(Fe, "CUSTOMERS_AS_TEXT", 0, raising=False)
+        exchanged = Fe.with_segments(rows, broadcast_limit=10).select(columns).collect()
+    assert {r.task for r in got} == {0}
+    assert len({r.customer_segment for r in want}) > 2
+    assert sorted(r[:3] for r in got if r.customer_id) == sorted(tuple(r) for r in want if r.customer_id) == sorted(
+        tuple(r) for r in exchanged if r.customer_id)
+    assert [r.customer_segment for r in got if r.customer_id is None] == [None]
