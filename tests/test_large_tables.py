@@ -12,6 +12,7 @@ from orderlens.operators.hotspots import return_hotspots
 from orderlens.operators.sampling import inject_defects, orders_as_text
 from orderlens.session import ROWS_PER_TASK, size_shuffles, stage
 from orderlens.sources import csv_export
+from orderlens.sources.facts import write_fact
 from pyspark.sql import functions as F
 
 
@@ -121,6 +122,12 @@ def test_intermediate_tables_are_written_with_zstd(spark, tmp_path):
     assert all(path.name.endswith(".zstd.parquet") for path in (tmp_path / "orders").glob("part-*"))
 
 
+def test_fact_table_is_written_with_zstd(spark, tmp_path):
+    write_fact(fact_rows(spark, [{}, {}]), str(tmp_path / "fact"))
+    files = list((tmp_path / "fact").glob("part-*"))
+    assert files and all(path.name.endswith(".zstd.parquet") for path in files)
+
+
 def test_orders_are_not_exchanged_for_the_segments_of_many_customers(spark, monkeypatch):
     # Few places, so that many customers with different segments share one.
     monkeypatch.setattr(Fe, "PLACES", 1, raising=False)
